@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner as _decode_winner
 from matchlens.operators.reshape import decode_packed, explode_keep_parent, vocabulary
-from matchlens.plans import curation, insights
+from matchlens.plans import curation, insights, lineups, quality, summaries
+from matchlens.plans.validation import dimension_problems
+from matchlens.sources.storage import scratch_location, write_parquet
 from matchlens.plans.outcomes import match_outcomes, raw_pick_cube
 from matchlens.plans.tables import GameTables
 
@@ -160,6 +162,147 @@ def curated_match_details(spark: SparkSession, folder: str) -> DataFrame:
     return curation.curated_match_details(_tables(spark, folder))
 
 
+# ---- uncut summaries and breakdowns ------------------------------------------
+
+
+def hero_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hero's picks (all, per side, with details), wins and win rate."""
+    t = _tables(spark, folder)
+    return summaries.hero_summary(t, raw_pick_cube(t))
+
+
+def skill_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every skill tag's picks, detail picks, wins and win rate."""
+    return summaries.skill_summary(_skill_totals(spark, folder))
+
+
+def region_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region name: clusters, matches by outcome and their picks."""
+    t = _tables(spark, folder)
+    return summaries.region_summary(t, summaries.match_cube(t))
+
+
+def matches_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw cluster text: parsed key, region, match rows and share."""
+    return summaries.matches_per_cluster(summaries.match_cube(_tables(spark, folder)))
+
+
+def lobby_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lobby record: matches and how they ended."""
+    t = _tables(spark, folder)
+    return summaries.lobby_summary(t, summaries.match_cube(t))
+
+
+def region_hero_pick_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Picks per (region, hero) before any ranking."""
+    return summaries.region_hero_pick_counts(raw_pick_cube(_tables(spark, folder)))
+
+
+def hero_side_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hero's picks, wins and win rate on each side."""
+    return summaries.hero_side_win_rates(raw_pick_cube(_tables(spark, folder)))
+
+
+def hero_win_rates_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hero's picks, wins and win rate within each region."""
+    return summaries.hero_win_rates_by_region(raw_pick_cube(_tables(spark, folder)))
+
+
+def hero_win_rates_by_lobby(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hero's picks, wins and win rate within each lobby kind."""
+    return summaries.hero_win_rates_by_lobby(raw_pick_cube(_tables(spark, folder)))
+
+
+def least_picked_heroes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten least-picked heroes, never-picked heroes included."""
+    t = _tables(spark, folder)
+    return summaries.least_picked_heroes(t, raw_pick_cube(t))
+
+
+def top_hero_per_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """For each skill tag, its most-picked carrier hero(es), ties kept."""
+    t = _tables(spark, folder)
+    return summaries.top_hero_per_skill(raw_pick_cube(t), t.hero_skills())
+
+
+def skill_win_rates_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, each skill tag's picks, wins and win rate."""
+    t = _tables(spark, folder)
+    return summaries.skill_win_rates_by_region(raw_pick_cube(t), t.hero_skills())
+
+
+def team_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows per (radiant size, dire size)."""
+    return summaries.team_size_distribution(_tables(spark, folder))
+
+
+def unknown_cluster_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail rows lost to region analyses, by raw cluster text."""
+    return summaries.unknown_cluster_matches(summaries.match_cube(_tables(spark, folder)))
+
+
+def dropped_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows without a lobby, by raw game mode text, with their picks."""
+    return summaries.dropped_match_summary(summaries.match_cube(_tables(spark, folder)))
+
+
+# ---- data quality ------------------------------------------------------------
+
+
+def validate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every problem in the hero, lobby and cluster records (errors and warnings)."""
+    return dimension_problems(_tables(spark, folder))
+
+
+def match_cell_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that are not a recognised code, written to a quarantine table and read back."""
+    t = _tables(spark, folder)
+    anomalies = quality.match_cell_anomalies(t, curation.match_rows(t))
+    out = scratch_location(spark, "quarantine")
+    write_parquet(anomalies, out)
+    return spark.read.parquet(out)
+
+
+def repeated_match_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of identical match rows: first match_id and number of copies."""
+    t = _tables(spark, folder)
+    rows = curation.match_rows(t)
+    return quality.repeated_match_lines(rows, [c for c in rows.columns if c != "match_id"])
+
+
+# ---- lineups, pairs and matchups ---------------------------------------------
+
+
+def most_common_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most frequent team lineups over all match rows."""
+    return lineups.most_common_lineups(_tables(spark, folder))
+
+
+def approx_distinct_lineups(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct lineups per region."""
+    return lineups.approx_distinct_lineups(_tables(spark, folder))
+
+
+def approx_distinct_drafts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct drafts per lobby kind."""
+    return lineups.approx_distinct_drafts(_tables(spark, folder))
+
+
+def skill_count_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Side win rate by the number of the side's heroes carrying each skill tag."""
+    return lineups.skill_count_win_rates(_tables(spark, folder))
+
+
+def hero_pair_synergy(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-team hero pairs: games, wins and win rate."""
+    return lineups.hero_pair_synergy(lineups.hero_pairs(_tables(spark, folder)))
+
+
+def hero_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Opposing hero pairs: games, wins of the first and win rate."""
+    return lineups.hero_matchups(lineups.hero_pairs(_tables(spark, folder)))
+
+
 # ---- DuckDB statements of the same results ----------------------------------
 # Each constant states one result above in SQL over the raw tables registered
 # as views named heroes, lobbies, cluster_regions and matches. They are used
