@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner as _decode_winner
 from matchlens.operators.reshape import decode_packed, explode_keep_parent, vocabulary
-from matchlens.plans import curation, insights, lineups, quality, summaries
+from matchlens.plans import curation, insights, jobs, lineups, quality, summaries
 from matchlens.plans.validation import dimension_problems
 from matchlens.sources.storage import scratch_location, write_parquet
 from matchlens.plans.outcomes import match_outcomes, raw_pick_cube
@@ -303,6 +303,42 @@ def hero_matchups(spark: SparkSession, folder: str) -> DataFrame:
     return lineups.hero_matchups(lineups.hero_pairs(_tables(spark, folder)))
 
 
+# ---- jobs and source-layout round trips --------------------------------------
+# These write to fresh folders under the session's checkpoint directory.
+
+
+def curate_match_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Run curation into a fresh location; (table, rows) of the four tables written."""
+    return jobs.curate_job(spark, _tables(spark, folder), scratch_location(spark, "curated"))
+
+
+def insight_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate, then compute the ten results from the stored curated tables, stacked."""
+    curated = scratch_location(spark, "curated")
+    jobs.curate_job(spark, _tables(spark, folder), curated)
+    return jobs.insight_job(spark, curated, out=scratch_location(spark, "insights"))
+
+
+def raw_to_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Both jobs end to end: raw tables, curated Parquet, the ten stacked results."""
+    return jobs.raw_to_insights(spark, _tables(spark, folder), scratch_location(spark, "workspace"))
+
+
+def dimension_json_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimensions written as wrapped JSON documents and read back with a declared schema."""
+    return jobs.dimension_json_round_trip(spark, _tables(spark, folder), scratch_location(spark, "dimensions"))
+
+
+def matches_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows written as headerless CSV files and read back with the all-text schema."""
+    return jobs.matches_csv_round_trip(spark, _tables(spark, folder), scratch_location(spark, "match-csv"))
+
+
+def parquet_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded picks stored as a Parquet folder and read back."""
+    return jobs.parquet_round_trip(spark, _tables(spark, folder), scratch_location(spark, "picks"))
+
+
 # ---- DuckDB statements of the same results ----------------------------------
 # Each constant states one result above in SQL over the raw tables registered
 # as views named heroes, lobbies, cluster_regions and matches. They are used
@@ -430,6 +466,206 @@ d AS (
   FROM ids)
 SELECT d.match_id, d.cluster_id, d.winner, l.name AS lobby FROM d JOIN lobbies l ON d.mode_key = l.id + 1"""
 
+HERO_SUMMARY_SQL = f"""WITH {_MATCHES},
+h AS (SELECT hero, count(*) AS picks, count(*) FILTER (WHERE team = 'radiant') AS radiant_picks,
+             count(*) FILTER (WHERE team = 'dire') AS dire_picks,
+             count(*) FILTER (WHERE has_details) AS detail_picks, count(*) FILTER (WHERE won) AS wins
+      FROM p GROUP BY hero)
+SELECT x.name AS hero, coalesce(picks, 0)::BIGINT AS picks, coalesce(radiant_picks, 0)::BIGINT AS radiant_picks,
+       coalesce(dire_picks, 0)::BIGINT AS dire_picks, coalesce(detail_picks, 0)::BIGINT AS detail_picks,
+       coalesce(wins, 0)::BIGINT AS wins,
+       CAST(100 * coalesce(wins, 0) AS DOUBLE) / NULLIF(coalesce(detail_picks, 0), 0) AS win_rate
+FROM heroes x LEFT JOIN h ON h.hero = x.name"""
+
+SKILL_SUMMARY_SQL = f"""{_SKILL_TOTALS}
+SELECT skill, picks, detail_picks, wins, CAST(100 * wins AS DOUBLE) / NULLIF(detail_picks, 0) AS win_rate FROM s"""
+
+REGION_SUMMARY_SQL = f"""WITH {_MATCHES},
+picks_per_region AS (SELECT region, count(*) AS picks FROM p WHERE has_details AND region IS NOT NULL GROUP BY region),
+played AS (SELECT region, count(*) AS matches, count(*) FILTER (WHERE w = 'radiant') AS radiant_wins,
+                  count(*) FILTER (WHERE w = 'dire') AS dire_wins, count(*) FILTER (WHERE w = 'draw') AS draws
+           FROM o WHERE has_details AND region IS NOT NULL GROUP BY region),
+cl AS (SELECT name AS region, count(*)::BIGINT AS clusters FROM cluster_regions GROUP BY name)
+SELECT cl.region, cl.clusters, coalesce(matches, 0)::BIGINT AS matches,
+       coalesce(radiant_wins, 0)::BIGINT AS radiant_wins, coalesce(dire_wins, 0)::BIGINT AS dire_wins,
+       coalesce(draws, 0)::BIGINT AS draws, coalesce(pp.picks, 0)::BIGINT AS picks
+FROM cl LEFT JOIN played USING (region) LEFT JOIN picks_per_region pp USING (region)"""
+
+MATCHES_PER_CLUSTER_SQL = f"""WITH {_MATCHES}
+SELECT cluster_id, any_value(ckey) AS cluster_key, any_value(region) AS region, count(*)::BIGINT AS matches,
+       count(*) / (SELECT count(*) FROM matches)::DOUBLE AS share
+FROM o GROUP BY cluster_id"""
+
+LOBBY_SUMMARY_SQL = f"""WITH {_MATCHES},
+played AS (SELECT lobby_id, count(*) AS matches, count(*) FILTER (WHERE w = 'radiant') AS radiant_wins,
+                  count(*) FILTER (WHERE w = 'dire') AS dire_wins, count(*) FILTER (WHERE w = 'draw') AS draws
+           FROM (SELECT o.*, l.id AS lobby_id FROM o JOIN lobbies l ON o.mode_key = l.id + 1) GROUP BY lobby_id)
+SELECT l.id AS lobby_id, l.name AS lobby, coalesce(matches, 0)::BIGINT AS matches,
+       coalesce(radiant_wins, 0)::BIGINT AS radiant_wins, coalesce(dire_wins, 0)::BIGINT AS dire_wins,
+       coalesce(draws, 0)::BIGINT AS draws
+FROM lobbies l LEFT JOIN played ON played.lobby_id = l.id"""
+
+REGION_HERO_PICK_COUNTS_SQL = f"""WITH {_MATCHES}
+SELECT region, hero, count(*)::BIGINT AS picks FROM p WHERE has_details AND region IS NOT NULL GROUP BY region, hero"""
+
+HERO_SIDE_WIN_RATES_SQL = f"""WITH {_MATCHES}
+SELECT hero, team, count(*)::BIGINT AS picks, count(*) FILTER (WHERE won)::BIGINT AS wins,
+       CAST(100 * count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS win_rate
+FROM p WHERE has_details GROUP BY hero, team"""
+
+HERO_WIN_RATES_BY_REGION_SQL = f"""WITH {_MATCHES}
+SELECT region, hero, count(*)::BIGINT AS picks, count(*) FILTER (WHERE won)::BIGINT AS wins,
+       CAST(100 * count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS win_rate
+FROM p WHERE has_details AND region IS NOT NULL GROUP BY region, hero"""
+
+HERO_WIN_RATES_BY_LOBBY_SQL = f"""WITH {_MATCHES}
+SELECT lobby, hero, count(*)::BIGINT AS picks, count(*) FILTER (WHERE won)::BIGINT AS wins,
+       CAST(100 * count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS win_rate
+FROM p WHERE has_details GROUP BY lobby, hero"""
+
+LEAST_PICKED_HEROES_SQL = f"""WITH {_MATCHES},
+h AS (SELECT hero, count(*) AS picks FROM p GROUP BY hero)
+SELECT x.id, x.name AS hero, coalesce(h.picks, 0)::BIGINT AS picks
+FROM heroes x LEFT JOIN h ON h.hero = x.name ORDER BY picks, hero LIMIT 10"""
+
+TOP_HERO_PER_SKILL_SQL = f"""WITH {_MATCHES},
+h AS (SELECT hero, count(*)::BIGINT AS picks FROM p GROUP BY hero),
+c AS (SELECT b.skill, b.hero, h.picks, max(h.picks) OVER (PARTITION BY b.skill) AS best
+      FROM bridge b JOIN h ON h.hero = b.hero)
+SELECT skill, hero, picks FROM c WHERE picks = best"""
+
+SKILL_WIN_RATES_BY_REGION_SQL = f"""WITH {_MATCHES}
+SELECT region, skill, count(*)::BIGINT AS picks, count(*) FILTER (WHERE won)::BIGINT AS wins,
+       CAST(100 * count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS win_rate
+FROM p JOIN bridge USING (hero) WHERE has_details AND region IS NOT NULL GROUP BY region, skill"""
+
+_SIDES = f"""WITH {_IDS}
+cells AS (SELECT match_id, code FROM (UNPIVOT ids ON COLUMNS(* EXCLUDE (match_id, winner, cluster_id, game_mode,
+          game_type)) INTO NAME hero VALUE code)),
+sz AS (SELECT match_id, count(*) FILTER (WHERE code = '1') AS r, count(*) FILTER (WHERE code = '-1') AS d
+       FROM cells GROUP BY match_id)"""
+
+TEAM_SIZE_DISTRIBUTION_SQL = f"""{_SIDES}
+SELECT coalesce(r, 0)::INTEGER AS radiant_size, coalesce(d, 0)::INTEGER AS dire_size, count(*)::BIGINT AS matches
+FROM ids LEFT JOIN sz USING (match_id) GROUP BY 1, 2"""
+
+UNKNOWN_CLUSTER_MATCHES_SQL = f"""WITH {_MATCHES}
+SELECT cluster_id, count(*)::BIGINT AS matches FROM o WHERE has_details AND region IS NULL GROUP BY cluster_id"""
+
+DROPPED_MATCH_SUMMARY_SQL = f"""WITH {_MATCHES},
+dropped AS (SELECT game_mode, count(*) AS matches FROM o WHERE NOT has_details GROUP BY game_mode),
+dp AS (SELECT game_mode, count(*) AS picks FROM (
+         SELECT game_mode, has_details, code FROM (UNPIVOT o ON COLUMNS(* EXCLUDE (winner, cluster_id, game_mode,
+           game_type, w, mode_key, ckey, lobby, has_details, region)) INTO NAME hero VALUE code))
+       WHERE NOT has_details AND code IN ('1', '-1') GROUP BY game_mode)
+SELECT d.game_mode, d.matches::BIGINT AS matches, coalesce(dp.picks, 0)::BIGINT AS picks
+FROM dropped d LEFT JOIN dp ON d.game_mode IS NOT DISTINCT FROM dp.game_mode"""
+
+REPEATED_MATCH_LINES_SQL = """
+WITH rows AS (SELECT row_number() OVER () - 1 AS match_id, m AS r FROM matches m),
+g AS (SELECT min(match_id) AS first_match_id, count(*)::BIGINT AS copies FROM rows GROUP BY r)
+SELECT first_match_id, copies FROM g WHERE copies > 1"""
+
+_TEAMS = f"""WITH {_IDS}
+picks AS (SELECT match_id, hero, CASE code WHEN '1' THEN 'radiant' ELSE 'dire' END AS team
+          FROM (UNPIVOT ids ON COLUMNS(* EXCLUDE (match_id, winner, cluster_id, game_mode, game_type))
+                INTO NAME hero VALUE code) WHERE code IN ('1', '-1')),
+lineups AS (SELECT match_id, team, string_agg(hero, ',' ORDER BY hero) AS lineup, count(*) AS team_size
+            FROM picks GROUP BY match_id, team)"""
+
+MOST_COMMON_LINEUPS_SQL = f"""{_TEAMS}
+SELECT lineup, any_value(team_size)::INTEGER AS team_size, count(*)::BIGINT AS occurrences
+FROM lineups GROUP BY lineup ORDER BY occurrences DESC, lineup LIMIT 10"""
+
+_DETAIL_PICKS = f"""WITH {_IDS}
+d AS (SELECT ids.match_id, CASE winner WHEN '1' THEN 'radiant' WHEN '-1' THEN 'dire' ELSE 'draw' END AS w
+      FROM ids JOIN lobbies l
+        ON TRY_CAST(NULLIF(regexp_extract(game_mode, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS BIGINT) = l.id + 1),
+picks AS (SELECT match_id, hero, CASE code WHEN '1' THEN 'radiant' ELSE 'dire' END AS team
+          FROM (UNPIVOT ids ON COLUMNS(* EXCLUDE (match_id, winner, cluster_id, game_mode, game_type))
+                INTO NAME hero VALUE code) WHERE code IN ('1', '-1')),
+dp AS (SELECT picks.*, d.w FROM picks JOIN d USING (match_id)),
+bridge0 AS (SELECT DISTINCT name AS hero, s AS skill FROM (SELECT name, unnest(skills) AS s FROM heroes)
+            WHERE s IS NOT NULL)"""
+
+HERO_PAIR_SYNERGY_SQL = f"""{_DETAIL_PICKS}
+SELECT a.hero AS hero_a, b.hero AS hero_b, count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE a.team = a.w)::BIGINT AS wins,
+       CAST(100 * count(*) FILTER (WHERE a.team = a.w) AS DOUBLE) / count(*) AS win_rate
+FROM dp a JOIN dp b ON a.match_id = b.match_id AND a.team = b.team AND a.hero < b.hero
+GROUP BY 1, 2"""
+
+HERO_MATCHUPS_SQL = f"""{_DETAIL_PICKS}
+SELECT a.hero AS hero, b.hero AS opponent, count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE a.team = a.w)::BIGINT AS wins,
+       CAST(100 * count(*) FILTER (WHERE a.team = a.w) AS DOUBLE) / count(*) AS win_rate
+FROM dp a JOIN dp b ON a.match_id = b.match_id AND a.team <> b.team
+GROUP BY 1, 2"""
+
+SKILL_COUNT_WIN_RATES_SQL = f"""{_DETAIL_PICKS},
+sides AS (SELECT d.match_id, d.w, t.team FROM d, (VALUES ('radiant'), ('dire')) t(team)),
+vocab AS (SELECT DISTINCT skill FROM bridge0),
+carried AS (SELECT dp.match_id, dp.team, b.skill, count(*) AS n FROM dp JOIN bridge0 b USING (hero)
+            GROUP BY 1, 2, 3),
+grid AS (SELECT s.match_id, s.team, s.w, v.skill FROM sides s, vocab v)
+SELECT g.skill, coalesce(c.n, 0)::INTEGER AS carriers, count(*)::BIGINT AS sides,
+       count(*) FILTER (WHERE g.team = g.w)::BIGINT AS wins,
+       CAST(100 * count(*) FILTER (WHERE g.team = g.w) AS DOUBLE) / count(*) AS win_rate
+FROM grid g LEFT JOIN carried c USING (match_id, team, skill)
+GROUP BY 1, 2"""
+
+def _stack(name: str, sql: str, label: str, amount: str, wins: str | None, rate: str | None, order: str) -> str:
+    return f"""SELECT '{name}' AS result, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position,
+       {'region' if name.endswith('region_wise') else 'CAST(NULL AS VARCHAR)'} AS region,
+       CAST({label} AS VARCHAR) AS label, CAST({amount} AS BIGINT) AS amount,
+       CAST({wins or 'NULL'} AS BIGINT) AS wins, CAST({rate or 'NULL'} AS DOUBLE) AS win_rate
+FROM ({sql}) x"""
+
+
+INSIGHT_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        _stack("insight_most_picked_heroes", MOST_PICKED_HEROES_SQL, "hero", "count", None, None, "count DESC, hero"),
+        _stack("insight_most_picked_heroes_radiant", MOST_PICKED_HEROES_RADIANT_SQL, "hero", "count", None, None,
+               "count DESC, hero"),
+        _stack("insight_most_picked_heroes_dire", MOST_PICKED_HEROES_DIRE_SQL, "hero", "count", None, None,
+               "count DESC, hero"),
+        _stack("insight_heroes_in_most_wins", HEROES_IN_MOST_WINS_SQL, "hero", "count", None, None, "count DESC, hero"),
+        _stack("insight_heroes_with_highest_wr", HERO_WIN_RATES_SQL, "hero", "total_picks", "total_wins", "win_rate",
+               "win_rate DESC, hero"),
+        _stack("insight_most_picked_skills", MOST_PICKED_SKILLS_SQL, "skill", "num_picks", None, None,
+               "num_picks DESC, skill"),
+        _stack("insight_skills_in_most_wins", SKILLS_IN_MOST_WINS_SQL, "skill", "num_picks", None, None,
+               "num_picks DESC, skill"),
+        _stack("insight_skills_with_highest_wr", SKILL_WIN_RATES_SQL, "skill", "total_picks", "total_wins", "win_rate",
+               "win_rate DESC NULLS LAST, skill"),
+        _stack("insight_regions_with_most_plays", REGIONS_WITH_MOST_PLAYS_SQL, "region", "matches", None, None,
+               "matches DESC, region"),
+        _stack("insight_most_picked_heroes_region_wise", TOP_HEROES_PER_REGION_SQL, "hero", "count", None, None,
+               "count DESC, region, hero"),
+    ]
+)
+
+RAW_TO_INSIGHTS_SQL = INSIGHT_REPORT_SQL
+
+CURATE_MATCH_DATA_SQL = f"""
+SELECT 'ohe_heroes' AS "table", (SELECT count(*) FROM heroes)::BIGINT AS rows
+UNION ALL SELECT 'match_details', (SELECT count(*) FROM ({CURATED_MATCH_DETAILS_SQL}))::BIGINT
+UNION ALL SELECT 'match_hero_names', (SELECT count(*) FROM ({DECODE_MATCH_PICKS_SQL}))::BIGINT
+UNION ALL SELECT 'regions', (SELECT count(*) FROM cluster_regions)::BIGINT"""
+
+PARQUET_ROUND_TRIP_SQL = DECODE_MATCH_PICKS_SQL
+
+DIMENSION_JSON_ROUND_TRIP_SQL = """
+SELECT 'heroes' AS entity, id, name, CAST(len(skills) AS INTEGER) AS skill_count FROM heroes
+UNION ALL SELECT 'lobbies', id, name, CAST(NULL AS INTEGER) FROM lobbies
+UNION ALL SELECT 'regions', id, name, CAST(NULL AS INTEGER) FROM cluster_regions"""
+
+MATCHES_CSV_ROUND_TRIP_SQL = f"""{_SIDES}
+SELECT match_id, NULLIF(winner, '') AS winner, NULLIF(cluster_id, '') AS cluster_id,
+       NULLIF(game_mode, '') AS game_mode, NULLIF(game_type, '') AS game_type,
+       coalesce(r, 0)::INTEGER AS radiant_cells, coalesce(d, 0)::INTEGER AS dire_cells
+FROM ids LEFT JOIN sz USING (match_id)"""
+
 REFERENCE_SQL = {
     "most_picked_heroes": MOST_PICKED_HEROES_SQL,
     "most_picked_heroes_radiant": MOST_PICKED_HEROES_RADIANT_SQL,
@@ -450,4 +686,30 @@ REFERENCE_SQL = {
     "decode_pick_vector": DECODE_PICK_VECTOR_SQL,
     "curated_regions": CURATED_REGIONS_SQL,
     "curated_match_details": CURATED_MATCH_DETAILS_SQL,
+    "hero_summary": HERO_SUMMARY_SQL,
+    "skill_summary": SKILL_SUMMARY_SQL,
+    "region_summary": REGION_SUMMARY_SQL,
+    "matches_per_cluster": MATCHES_PER_CLUSTER_SQL,
+    "lobby_summary": LOBBY_SUMMARY_SQL,
+    "region_hero_pick_counts": REGION_HERO_PICK_COUNTS_SQL,
+    "hero_side_win_rates": HERO_SIDE_WIN_RATES_SQL,
+    "hero_win_rates_by_region": HERO_WIN_RATES_BY_REGION_SQL,
+    "hero_win_rates_by_lobby": HERO_WIN_RATES_BY_LOBBY_SQL,
+    "least_picked_heroes": LEAST_PICKED_HEROES_SQL,
+    "top_hero_per_skill": TOP_HERO_PER_SKILL_SQL,
+    "skill_win_rates_by_region": SKILL_WIN_RATES_BY_REGION_SQL,
+    "team_size_distribution": TEAM_SIZE_DISTRIBUTION_SQL,
+    "unknown_cluster_matches": UNKNOWN_CLUSTER_MATCHES_SQL,
+    "dropped_match_summary": DROPPED_MATCH_SUMMARY_SQL,
+    "repeated_match_lines": REPEATED_MATCH_LINES_SQL,
+    "most_common_lineups": MOST_COMMON_LINEUPS_SQL,
+    "hero_pair_synergy": HERO_PAIR_SYNERGY_SQL,
+    "hero_matchups": HERO_MATCHUPS_SQL,
+    "skill_count_win_rates": SKILL_COUNT_WIN_RATES_SQL,
+    "insight_report": INSIGHT_REPORT_SQL,
+    "raw_to_insights": RAW_TO_INSIGHTS_SQL,
+    "curate_match_data": CURATE_MATCH_DATA_SQL,
+    "parquet_round_trip": PARQUET_ROUND_TRIP_SQL,
+    "dimension_json_round_trip": DIMENSION_JSON_ROUND_TRIP_SQL,
+    "matches_csv_round_trip": MATCHES_CSV_ROUND_TRIP_SQL,
 }
