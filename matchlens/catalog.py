@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner as _decode_winner
 from matchlens.operators.reshape import decode_packed, explode_keep_parent, vocabulary
-from matchlens.plans import curation, insights, jobs, lineups, quality, summaries
+from matchlens.plans import curation, insights, jobs, lineups, quality, summaries, win_model
 from matchlens.plans.validation import dimension_problems
 from matchlens.sources.storage import scratch_location, write_parquet
 from matchlens.plans.outcomes import match_outcomes, raw_pick_cube
@@ -339,6 +339,50 @@ def parquet_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.parquet_round_trip(spark, _tables(spark, folder), scratch_location(spark, "picks"))
 
 
+# ---- win model ----------------------------------------------------------------
+
+
+def _split_rows(t: GameTables) -> DataFrame:
+    rows = win_model.feature_rows(t, curation.match_rows(t), keep=("match_id",))
+    return rows.withColumn("__test", (F.col("match_id") % win_model.HOLD_OUT_MODULUS) == 0)
+
+
+def win_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the win model on every decided match with a lobby; the saved (term, weight) table."""
+    t = _tables(spark, folder)
+    model = win_model.fit(win_model.decided(win_model.feature_rows(t)))
+    path = scratch_location(spark, "win-model")
+    win_model.save_model(model, f"{path}/model")
+    win_model.save_weights(win_model.weights_table(spark, model, t.hero_names), f"{path}/weights")
+    return spark.read.parquet(f"{path}/weights")
+
+
+def win_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on matches whose id is not a multiple of 5, measure on the rest."""
+    rows = _split_rows(_tables(spark, folder))
+    decided = win_model.decided(rows)
+    train = decided.where(~F.col("__test"))
+    model = win_model.fit(train)
+    metrics = win_model.evaluate(win_model.probability(model, decided.where(F.col("__test"))))
+    return metrics.select(
+        F.lit(train.count()).cast("bigint").alias("train_matches"),
+        F.col("test_matches").cast("bigint"),
+        "log_loss",
+        "accuracy",
+        "auc",
+    )
+
+
+def win_probability_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Radiant win probability of every held-out match with a lobby, from the saved model."""
+    rows = _split_rows(_tables(spark, folder))
+    model = win_model.fit(win_model.decided(rows).where(~F.col("__test")))
+    path = scratch_location(spark, "win-model")
+    win_model.save_model(model, path)
+    scored = win_model.probability(win_model.load_model(path), rows.where(F.col("__test")))
+    return scored.select("match_id", F.col("p").alias("radiant_win_probability"))
+
+
 # ---- DuckDB statements of the same results ----------------------------------
 # Each constant states one result above in SQL over the raw tables registered
 # as views named heroes, lobbies, cluster_regions and matches. They are used
