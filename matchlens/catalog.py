@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner as _decode_winner
 from matchlens.operators.reshape import decode_packed, explode_keep_parent, vocabulary
-from matchlens.plans import curation, insights, jobs, lineups, quality, summaries, win_model
+from matchlens.operators.reshape import pack_columns
+from matchlens.plans import curation, drafting, graph, insights, jobs, lineups, quality, summaries, win_model
 from matchlens.plans.validation import dimension_problems
 from matchlens.sources.storage import scratch_location, write_parquet
 from matchlens.plans.outcomes import match_outcomes, raw_pick_cube
@@ -383,6 +384,48 @@ def win_probability_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("match_id", F.col("p").alias("radiant_win_probability"))
 
 
+def hero_matchup_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every hero over the losing-to-winning hero graph."""
+    t = _tables(spark, folder)
+    nodes = t.heroes.select(F.col("name").alias("node"))
+    ranks = graph.pagerank(nodes, graph.transition_edges(lineups.hero_pairs(t)))
+    return ranks.select(F.col("node").alias("hero"), "score")
+
+
+def hero_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned vector per hero from same-team co-picks and their wins."""
+    t = _tables(spark, folder)
+    return drafting.hero_embeddings(spark, lineups.hero_pairs(t), t.hero_names)
+
+
+def draft_pick_recommendation(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-pick suggestions for held-out drafts (match_id a multiple of 5).
+
+    The win model and pair tables are learned from the other matches; each
+    held-out match with a lobby gives a radiant draft with one hero withheld,
+    and the five best available heroes are suggested for it.
+    """
+    t = _tables(spark, folder)
+    rows = curation.match_rows(t)
+    train_rows = rows.where(F.col("match_id") % win_model.HOLD_OUT_MODULUS != 0)
+    model = win_model.fit(win_model.decided(win_model.feature_rows(t, train_rows)))
+    synergy, matchup = drafting.pair_tables(lineups.hero_pairs(t, train_rows), len(t.hero_names))
+    held_out = match_outcomes(t, matches=rows, keep=("match_id",)).where(
+        F.col("has_details") & (F.col("match_id") % win_model.HOLD_OUT_MODULUS == 0)
+    )
+    packed = held_out.select("match_id", pack_columns(t.hero_names).alias("__codes"))
+    drafts = drafting.withheld_pick_drafts(packed, "__codes", len(t.hero_names))
+    recs = drafting.recommend_next_pick(drafts, t.hero_names, model.coefficients.toArray(), synergy, matchup)
+    names = F.array(*[F.lit(n) for n in t.hero_names])
+    withheld = drafts.select("draft_id", F.get(names, F.col("withheld")).alias("withheld"))
+    return recs.join(withheld, "draft_id")
+
+
+def sampled_hero_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Hero win rates from a 10% Bernoulli sample of match rows, with 95% Wilson intervals."""
+    return summaries.sampled_hero_win_rates(_tables(spark, folder))
+
+
 # ---- DuckDB statements of the same results ----------------------------------
 # Each constant states one result above in SQL over the raw tables registered
 # as views named heroes, lobbies, cluster_regions and matches. They are used

@@ -123,9 +123,12 @@ def skill_count_win_rates(tables: GameTables) -> DataFrame:
     )
 
 
-def hero_pairs(tables: GameTables) -> DataFrame:
-    """Pair counts (``team_masks.pair_counts``) over matches with details, with hero names."""
-    o = match_outcomes(tables).where(F.col("has_details"))
+def hero_pairs(tables: GameTables, matches: DataFrame | None = None) -> DataFrame:
+    """Pair counts (``team_masks.pair_counts``) over matches with details, with hero names.
+
+    Columns: hero_a, hero_b, their positions a and b, then the four counts.
+    """
+    o = match_outcomes(tables, matches=matches).where(F.col("has_details"))
     packed = o.select(
         pack_columns(tables.hero_names).alias("__codes"),
         (F.col("winner") == F.lit(RADIANT)).alias("__rw"),
@@ -134,7 +137,7 @@ def hero_pairs(tables: GameTables) -> DataFrame:
     counts = pair_counts(packed, "__codes", len(tables.hero_names), "__rw", "__dw")
     names = F.array(*[F.lit(n) for n in tables.hero_names])
     return counts.select(
-        F.get(names, F.col("a")).alias("hero_a"), F.get(names, F.col("b")).alias("hero_b"), *counts.columns[2:]
+        F.get(names, F.col("a")).alias("hero_a"), F.get(names, F.col("b")).alias("hero_b"), *counts.columns
     )
 
 

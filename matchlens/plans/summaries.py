@@ -200,3 +200,36 @@ def dropped_match_summary(mcube: DataFrame) -> DataFrame:
         .groupBy(F.col("game_mode_text").alias("game_mode"))
         .agg(F.sum("n").cast("bigint").alias("matches"), F.sum("picks").cast("bigint").alias("picks"))
     )
+
+
+SAMPLE_FRACTION = 0.1
+SAMPLE_SEED = 20240101
+
+
+def sampled_hero_win_rates(tables: GameTables, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Hero win rates over a Bernoulli sample of match rows.
+
+    Sampling happens on the match rows before anything is decoded, so the
+    cost shrinks with ``fraction``. Besides the sampled picks, wins and win
+    rate, each hero gets a 95% Wilson score interval for its true win rate
+    and the sampling fraction used.
+    """
+    from matchlens.plans.outcomes import outcome_picks, pick_cube
+
+    sample = tables.checked_matches().sample(withReplacement=False, fraction=fraction, seed=seed)
+    cube = pick_cube(outcome_picks(tables, match_outcomes(tables, matches=sample)))
+    rates = _rates(cube.where(F.col("has_details")), ["hero"])
+    z = 1.959963984540054
+    n = F.col("picks").cast("double")
+    phat = F.col("wins") / n
+    centre = (phat + z * z / (2 * n)) / (1 + z * z / n)
+    half = z * F.sqrt(phat * (1 - phat) / n + z * z / (4 * n * n)) / (1 + z * z / n)
+    return rates.select(
+        "hero",
+        F.col("picks").alias("sampled_picks"),
+        F.col("wins").alias("sampled_wins"),
+        "win_rate",
+        (100 * (centre - half)).alias("win_rate_low"),
+        (100 * (centre + half)).alias("win_rate_high"),
+        F.lit(fraction).alias("fraction"),
+    )
