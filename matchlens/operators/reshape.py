@@ -81,10 +81,10 @@ def decode_signed_cells(
     """One row per signed indicator cell: ``keep`` columns, the cell's column name and team.
 
     Only cells holding exactly '1' (radiant) or '-1' (dire) give a row; any
-    other text, NULL included, gives none. The cells are packed into one
-    array and position-exploded, then filtered: a tight generated loop that
-    stays inside one code-generated stage, with the column name looked up by
-    position afterwards for the few cells that survive.
+    other text, NULL included, gives none. The named columns are packed and
+    position-exploded in one expression, then filtered: a tight generated
+    loop inside the scan's code-generated stage, with the name looked up by
+    position afterwards for the few cells that are picks.
     """
     labels = F.array(*[F.lit(n) for n in names])
     cells = df.select(*[col(c) for c in keep], F.posexplode(pack_columns(names)).alias("__pos", "__code"))
@@ -96,6 +96,30 @@ def decode_signed_cells(
     )
 
 
+def decode_packed_picks(
+    df: DataFrame, codes: str, names: Sequence[str], keep: Sequence[str], label: str = "hero", team: str = "team"
+) -> DataFrame:
+    """Picks of a packed code array whose position i stands for ``names[i]``.
+
+    The array is position-exploded and filtered: a tight generated loop that
+    stays inside one code-generated stage, with the name looked up by
+    position afterwards for the few cells that are picks.
+    """
+    labels = F.array(*[F.lit(n) for n in names])
+    cells = df.select(*[col(c) for c in keep], F.posexplode(col(codes)).alias("__pos", "__code"))
+    picks = cells.where(F.col("__code").isin(RADIANT_CODE, DIRE_CODE))
+    return picks.select(
+        *[col(c) for c in keep],
+        F.get(labels, F.col("__pos")).alias(label),
+        F.when(F.col("__code") == F.lit(RADIANT_CODE), F.lit(RADIANT)).otherwise(F.lit(DIRE)).alias(team),
+    )
+
+
+def count_code(codes: Column, code: str) -> Column:
+    """Number of elements of a packed code array equal to ``code`` exactly (as int)."""
+    return (F.size(codes) - F.size(F.array_remove(codes, F.lit(code)))).cast("int")
+
+
 def decode_packed(
     df: DataFrame, packed: str, labels: Sequence[str], keep: Sequence[str], label: str = "hero", team: str = "team"
 ) -> DataFrame:

@@ -26,9 +26,8 @@ DISTINCT_RSD = 0.01
 
 def team_masks(tables: GameTables, keep: tuple[str, ...] = ("winner", "has_details", "lobby", "region")) -> DataFrame:
     """Per match row: ``keep`` outcome columns and both teams' hero masks and sizes."""
-    o = match_outcomes(tables)
-    packed = o.select(*keep, pack_columns(tables.hero_names).alias("__codes"))
-    return with_team_masks(packed, "__codes", len(tables.hero_names), list(keep))
+    o = match_outcomes(tables).select(*keep, pack_columns(tables.hero_names).alias("__codes"))
+    return with_team_masks(o, "__codes", len(tables.hero_names), list(keep))
 
 
 def teams(masks: DataFrame, keep: tuple[str, ...]) -> DataFrame:

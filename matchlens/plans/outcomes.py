@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner, parse_base10
 from matchlens.functions.names import col
-from matchlens.operators.reshape import count_codes, decode_signed_cells
+from matchlens.operators.reshape import count_code, decode_signed_cells, pack_columns
 from matchlens.plans.tables import GameTables
 from matchlens.sources.schemas import MATCH_HEADER
 
@@ -46,18 +46,45 @@ def match_outcomes(tables: GameTables, matches: DataFrame | None = None, keep: t
     ``winner_code, cluster_text, game_mode_text`` (raw text), ``winner``
     (radiant, dire or draw), ``cluster_key`` and ``lobby_id`` (parsed keys),
     ``lobby`` and ``region`` (NULL when unknown), ``has_details`` (the game
-    mode names a lobby), then the hero columns.
+    mode names a lobby), then the hero columns. Consumers pack the hero cells
+    (``codes``) in the same expression that uses them, which lets Spark
+    generate the explode without materialising an array per row.
+
+    The lobby and cluster records are checked for repeated keys and, when
+    small (``tables.MAX_INLINE_LOOKUP``), inlined as literal map lookups so
+    the whole step is one projection with no join; larger ones are joined
+    (broadcast after a size check).
     """
     m = matches if matches is not None else tables.checked_matches()
     heroes = tables.hero_names
+    mode = parse_base10("game_mode")
+    cluster_key = parse_base10("cluster_id")
+    lobby = tables.lobby_of_mode(mode)
+    region = tables.region_of_cluster(cluster_key)
+    if lobby is not None and region is not None:
+        # Both lookups are small enough to inline: a pure projection, no join.
+        lobby_id, lobby_name = lobby
+        return m.select(
+            *[col(c) for c in keep],
+            F.col("winner").alias("winner_code"),
+            F.col("cluster_id").alias("cluster_text"),
+            F.col("game_mode").alias("game_mode_text"),
+            decode_winner("winner").alias("winner"),
+            cluster_key.alias("cluster_key"),
+            lobby_id.alias("lobby_id"),
+            lobby_name.alias("lobby"),
+            lobby_id.isNotNull().alias("has_details"),
+            region.alias("region"),
+            *[col(h) for h in heroes],
+        )
     rows = m.select(
         *[col(c) for c in keep],
         F.col("winner").alias("winner_code"),
         F.col("cluster_id").alias("cluster_text"),
         F.col("game_mode").alias("game_mode_text"),
         decode_winner("winner").alias("winner"),
-        parse_base10("cluster_id").alias("cluster_key"),
-        parse_base10("game_mode").alias("__mode"),
+        cluster_key.alias("cluster_key"),
+        mode.alias("__mode"),
         *[col(h) for h in heroes],
     )
     lobbies = tables.lobby_lookup()
@@ -80,12 +107,17 @@ def match_outcomes(tables: GameTables, matches: DataFrame | None = None, keep: t
     )
 
 
-def with_team_sizes(outcomes: DataFrame, heroes: list[str]) -> DataFrame:
-    """Add radiant_size and dire_size: cells exactly '1' and exactly '-1'."""
+def codes(tables: GameTables) -> F.Column:
+    """The hero cells of a match row packed into one array, in hero id order."""
+    return pack_columns(tables.hero_names)
+
+
+def with_team_sizes(outcomes: DataFrame, tables: GameTables) -> DataFrame:
+    """Add radiant_size and dire_size: hero cells exactly '1' and exactly '-1'."""
     return outcomes.select(
         "*",
-        count_codes(heroes, "1").alias("radiant_size"),
-        count_codes(heroes, "-1").alias("dire_size"),
+        count_code(codes(tables), "1").alias("radiant_size"),
+        count_code(codes(tables), "-1").alias("dire_size"),
     )
 
 

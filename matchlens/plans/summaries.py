@@ -34,7 +34,7 @@ def match_cube(tables: GameTables) -> DataFrame:
     the result stays small for any number of matches; picks are carried as
     sums of team sizes.
     """
-    o = with_team_sizes(match_outcomes(tables), tables.hero_names)
+    o = with_team_sizes(match_outcomes(tables), tables)
     return o.groupBy(
         "cluster_text", "cluster_key", "game_mode_text", "winner", "has_details", "lobby_id", "lobby", "region"
     ).agg(
@@ -180,8 +180,7 @@ def skill_win_rates_by_region(cube: DataFrame, bridge: DataFrame) -> DataFrame:
 
 def team_size_distribution(tables: GameTables) -> DataFrame:
     """Match rows per (radiant size, dire size), sizes counting exact '1' / '-1' cells."""
-    m = with_team_sizes(tables.checked_matches(), tables.hero_names)
-    return m.groupBy("radiant_size", "dire_size").agg(F.count(F.lit(1)).alias("matches"))
+    return with_team_sizes(tables.checked_matches(), tables).groupBy("radiant_size", "dire_size").agg(F.count(F.lit(1)).alias("matches"))
 
 
 def unknown_cluster_matches(mcube: DataFrame) -> DataFrame:

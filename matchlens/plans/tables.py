@@ -48,6 +48,10 @@ def unique_or_fail(df: DataFrame, key: str, what: str) -> None:
         raise DimensionError(f"{what}: repeated {key} {found}")
 
 
+# Lookups up to this many entries are inlined into the plan as literal maps.
+MAX_INLINE_LOOKUP = 2_000
+
+
 def checked_lookup(df: DataFrame, key: str, what: str, limit: int = MAX_DIMENSION_ROWS) -> DataFrame:
     """A lookup table that is unique on ``key``, broadcast when its size allows.
 
@@ -168,6 +172,34 @@ class GameTables:
     def _clusters(self) -> DataFrame:
         return checked_lookup(self.clusters, "id", "cluster_regions")
 
+    @cached_property
+    def _lobby_rows(self) -> list | None:
+        return _inline_rows(self._lobbies, "id", "name")
+
+    @cached_property
+    def _cluster_rows(self) -> list | None:
+        return _inline_rows(self._clusters, "id", "name")
+
+    def lobby_of_mode(self, mode: F.Column) -> tuple[F.Column, F.Column] | None:
+        """(lobby id, lobby name) for a parsed game mode, as literal map lookups.
+
+        None when the lobby table is too large to inline (use ``lobby_lookup``).
+        """
+        rows = self._lobby_rows
+        if rows is None:
+            return None
+        key = mode - F.lit(self.lobby_offset)
+        ids = _literal_map([(k, k) for k, _ in rows], "bigint")
+        names = _literal_map(rows, "string")
+        return F.element_at(ids, key), F.element_at(names, key)
+
+    def region_of_cluster(self, cluster_key: F.Column) -> F.Column | None:
+        """Region name for a parsed cluster key as a literal map lookup, or None if too large."""
+        rows = self._cluster_rows
+        if rows is None:
+            return None
+        return F.element_at(_literal_map(rows, "string"), cluster_key)
+
     def lobby_lookup(self) -> DataFrame:
         """Lobby records keyed by the game mode that names them (lobby id + offset)."""
         return self._lobbies.select(
@@ -185,5 +217,21 @@ class GameTables:
         return self._clusters.select(F.col("id").alias("cluster_id"), F.col("name").alias("region"))
 
 
+def _inline_rows(df: DataFrame, key: str, value: str) -> list | None:
+    rows = df.where(F.col(key).isNotNull()).select(key, value).limit(MAX_INLINE_LOOKUP + 1).collect()
+    if len(rows) > MAX_INLINE_LOOKUP:
+        return None
+    return [(r[0], r[1]) for r in rows]
+
+
+def _literal_map(pairs: list, value_type: str) -> F.Column:
+    if not pairs:
+        return F.create_map().cast(f"map<bigint,{value_type}>")
+    flat = []
+    for k, v in pairs:
+        flat += [F.lit(k).cast("bigint"), F.lit(v).cast(value_type)]
+    return F.create_map(*flat)
+
+
 def hero_record_columns() -> list[str]:
     return [f.name for f in HERO_RECORD.fields]

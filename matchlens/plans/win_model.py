@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlens.functions.codes import DIRE, RADIANT
-from matchlens.operators.reshape import pack_columns
 from matchlens.operators.team_masks import _side_matrices
+from matchlens.operators.reshape import pack_columns
 from matchlens.plans.outcomes import match_outcomes
 from matchlens.plans.tables import GameTables
 
@@ -57,8 +57,8 @@ def _signed_features(df: DataFrame, codes: str, width: int, keep: list[str]) ->
 def feature_rows(tables: GameTables, rows: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Matches with a lobby: ``keep`` columns, winner, label (radiant won) and ``features``."""
     o = match_outcomes(tables, matches=rows, keep=keep).where(F.col("has_details"))
-    packed = o.select(*keep, "winner", pack_columns(tables.hero_names).alias("__codes"))
-    feats = _signed_features(packed, "__codes", len(tables.hero_names), [*keep, "winner"])
+    o = o.select(*keep, "winner", pack_columns(tables.hero_names).alias("__codes"))
+    feats = _signed_features(o, "__codes", len(tables.hero_names), [*keep, "winner"])
     return feats.select(
         *keep,
         "winner",
