@@ -63,6 +63,10 @@ def with_row_position(scan: DataFrame, name: str = "match_id", durable_offsets:
     checkpointed to the session's checkpoint directory, so several writes of
     the same rows share one assignment.
     """
+    try:
+        scan.select("_metadata")
+    except Exception as err:
+        raise ValueError("row positions need a DataFrame read directly from files") from err
     columns = [F.col(f"`{c}`") for c in scan.columns]
     n_files = len(scan.inputFiles())
     if _has_row_index(scan):
