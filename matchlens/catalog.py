@@ -753,6 +753,27 @@ SELECT match_id, NULLIF(winner, '') AS winner, NULLIF(cluster_id, '') AS cluster
        coalesce(r, 0)::INTEGER AS radiant_cells, coalesce(d, 0)::INTEGER AS dire_cells
 FROM ids LEFT JOIN sz USING (match_id)"""
 
+MATCH_CELL_ANOMALIES_SQL = rf"""WITH {_IDS}
+k AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(cluster_id, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS ck,
+             TRY_CAST(NULLIF(regexp_extract(game_mode, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS mk
+      FROM ids),
+hdr AS (
+  SELECT match_id, 'winner' AS "column",
+         CASE WHEN winner IN ('1', '-1') THEN NULL ELSE 'not_a_code' END AS problem, winner AS value FROM k
+  UNION ALL
+  SELECT match_id, 'cluster_id', CASE WHEN ck IS NULL THEN 'not_a_number' WHEN c.id IS NULL THEN 'no_record' END,
+         cluster_id FROM k LEFT JOIN cluster_regions c ON k.ck = c.id
+  UNION ALL
+  SELECT match_id, 'game_mode', CASE WHEN mk IS NULL THEN 'not_a_number' WHEN l.id IS NULL THEN 'no_record' END,
+         game_mode FROM k LEFT JOIN lobbies l ON k.mk = l.id + 1),
+filled AS (SELECT match_id, coalesce(COLUMNS(* EXCLUDE (match_id, winner, cluster_id, game_mode, game_type)), chr(0))
+           FROM ids),
+cells AS (SELECT match_id, hero AS "column", 'not_a_code' AS problem, NULLIF(code, chr(0)) AS value
+          FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (match_id)) INTO NAME hero VALUE code)
+          WHERE code NOT IN ('0', '1', '-1'))
+SELECT * FROM hdr WHERE problem IS NOT NULL
+UNION ALL SELECT * FROM cells"""
+
 REFERENCE_SQL = {
     "most_picked_heroes": MOST_PICKED_HEROES_SQL,
     "most_picked_heroes_radiant": MOST_PICKED_HEROES_RADIANT_SQL,
@@ -799,4 +820,5 @@ REFERENCE_SQL = {
     "parquet_round_trip": PARQUET_ROUND_TRIP_SQL,
     "dimension_json_round_trip": DIMENSION_JSON_ROUND_TRIP_SQL,
     "matches_csv_round_trip": MATCHES_CSV_ROUND_TRIP_SQL,
+    "match_cell_anomalies": MATCH_CELL_ANOMALIES_SQL,
 }
