@@ -102,6 +102,30 @@ class GameTables:
             lobby_offset=lobby_offset,
         )
 
+    @classmethod
+    def from_raw_files(
+        cls,
+        spark: SparkSession,
+        heroes_json: str,
+        lobbies_json: str,
+        regions_json: str,
+        matches_csv: str,
+        lobby_offset: int = 1,
+    ) -> "GameTables":
+        """Open the raw layout: three wrapped JSON documents and headerless match CSV files.
+
+        The hero list (ascending id) names the CSV columns five onwards.
+        """
+        from matchlens.sources.dimensions import read_wrapped_json
+        from matchlens.sources.matches import read_matches_csv
+
+        tune_for_wide_rows(spark)
+        heroes = read_wrapped_json(spark, heroes_json, "heroes")
+        lobbies = read_wrapped_json(spark, lobbies_json, "lobbies")
+        clusters = read_wrapped_json(spark, regions_json, "regions")
+        names = cls(heroes, lobbies, clusters, heroes.limit(0)).hero_names
+        return cls(heroes, lobbies, clusters, read_matches_csv(spark, matches_csv, names), lobby_offset)
+
     def with_matches(self, matches: DataFrame) -> "GameTables":
         return GameTables(self.heroes, self.lobbies, self.clusters, matches, self.lobby_offset)
 
@@ -165,20 +189,20 @@ class GameTables:
         )
 
     @cached_property
-    def _lobbies(self) -> DataFrame:
-        return checked_lookup(self.lobbies, "id", "lobbies")
+    def _lobby_rows(self) -> list | None:
+        return _small_lookup_rows(self.lobbies, "lobbies")
 
     @cached_property
-    def _clusters(self) -> DataFrame:
-        return checked_lookup(self.clusters, "id", "cluster_regions")
+    def _cluster_rows(self) -> list | None:
+        return _small_lookup_rows(self.clusters, "cluster_regions")
 
     @cached_property
-    def _lobby_rows(self) -> list | None:
-        return _inline_rows(self._lobbies, "id", "name")
+    def _lobbies(self) -> DataFrame:
+        return checked_lookup(self.lobbies, "id", "lobbies")
 
     @cached_property
-    def _cluster_rows(self) -> list | None:
-        return _inline_rows(self._clusters, "id", "name")
+    def _clusters(self) -> DataFrame:
+        return checked_lookup(self.clusters, "id", "cluster_regions")
 
     def lobby_of_mode(self, mode: F.Column) -> tuple[F.Column, F.Column] | None:
         """(lobby id, lobby name) for a parsed game mode, as literal map lookups.
@@ -217,11 +241,20 @@ class GameTables:
         return self._clusters.select(F.col("id").alias("cluster_id"), F.col("name").alias("region"))
 
 
-def _inline_rows(df: DataFrame, key: str, value: str) -> list | None:
-    rows = df.where(F.col(key).isNotNull()).select(key, value).limit(MAX_INLINE_LOOKUP + 1).collect()
+def _small_lookup_rows(df: DataFrame, what: str) -> list | None:
+    """(id, name) pairs of a lookup small enough to inline, checked for repeated ids.
+
+    One job collects at most ``MAX_INLINE_LOOKUP + 1`` rows; a larger table
+    returns None and is joined instead (see ``checked_lookup``).
+    """
+    rows = df.select("id", "name").limit(MAX_INLINE_LOOKUP + 1).collect()
     if len(rows) > MAX_INLINE_LOOKUP:
         return None
-    return [(r[0], r[1]) for r in rows]
+    ids = [r[0] for r in rows if r[0] is not None]
+    if len(set(ids)) != len(ids):
+        repeated = sorted({i for i in ids if ids.count(i) > 1})
+        raise DimensionError(f"{what}: repeated id {repeated}")
+    return [(r[0], r[1]) for r in rows if r[0] is not None]
 
 
 def _literal_map(pairs: list, value_type: str) -> F.Column:

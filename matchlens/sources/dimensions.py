@@ -24,14 +24,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_wrapped_json(spark: SparkSession, path: str, entity: str) -> DataFrame:
+def read_wrapped_json(spark: SparkSession, path: str, entity: str, multi_line: bool = True) -> DataFrame:
     """Read JSON documents that each wrap an array of records under ``entity``.
 
     The schema is declared, not inferred; the array is unwrapped into one row
-    per record, keeping only the record's fields.
+    per record, keeping only the record's fields. ``multi_line`` reads each
+    file as one document; without it every line is a document.
     """
     schema = wrapped_dimension(entity, DIMENSION_RECORDS[entity])
-    docs = spark.read.schema(schema).option("multiLine", True).json(path)
+    docs = spark.read.schema(schema).option("multiLine", multi_line).json(path)
     return docs.select(F.inline(F.col(entity)))
 
 

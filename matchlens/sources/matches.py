@@ -53,11 +53,13 @@ def _first_file(spark: SparkSession, path: str) -> str:
     return files[0]
 
 
-def read_matches_csv(spark: SparkSession, path: str, hero_names: Sequence[str]) -> DataFrame:
-    """Read headerless match CSV files with the declared all-text schema.
+def read_matches_csv(spark: SparkSession, path: str, hero_names: Sequence[str], header: bool = False) -> DataFrame:
+    """Read match CSV files with the declared all-text schema.
 
-    The width of the first line (of the first file in path order) must be
-    4 + the number of heroes. Later lines that are short are padded with
+    Columns are named winner, cluster_id, game_mode, game_type, then the hero
+    names in id order, whatever a header line says (``header`` only skips
+    it). The width of the first line (of the first file in path order) must
+    be 4 + the number of heroes. Later lines that are short are padded with
     NULLs and long ones are truncated, as the default permissive parser does.
     """
     first = _first_file(spark, path)
@@ -69,7 +71,7 @@ def read_matches_csv(spark: SparkSession, path: str, hero_names: Sequence[str])
         )
     return (
         spark.read.schema(match_schema(hero_names))
-        .option("header", False)
+        .option("header", header)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
