@@ -21,9 +21,7 @@ from matchlens.functions.codes import decode_winner, parse_base10
 from matchlens.functions.names import col
 from matchlens.operators.reshape import decode_signed_cells, multi_hot_columns, multi_hot_vector, pack_columns
 from matchlens.operators.row_ids import with_row_position
-from matchlens.plans.tables import DimensionError, GameTables
-from matchlens.plans.validation import dimension_problems
-from matchlens.sources.dimensions import bounded_collect
+from matchlens.plans.tables import GameTables
 from matchlens.sources.storage import refuse_existing, write_parquet
 
 CURATED_TABLES = ("ohe_heroes", "match_details", "match_hero_names", "regions")
@@ -60,11 +58,21 @@ def match_rows(tables: GameTables, durable_ids: bool = False) -> DataFrame:
 def curated_match_details(tables: GameTables, rows: DataFrame | None = None) -> DataFrame:
     """Matches whose game mode names a lobby: match_id, cluster_id, winner, lobby.
 
-    The lobby lookup is an inner join against the broadcast lobby records on
-    ``parsed(game_mode) = lobby id + offset``; other matches are left out here
+    The lobby is found by ``parsed(game_mode) = lobby id + offset``, as a
+    literal map lookup when the lobby table is small and an inner join
+    against the broadcast records otherwise; other matches are left out here
     but keep their picks in ``match_hero_names``.
     """
     r = rows if rows is not None else match_rows(tables)
+    inline = tables.lobby_of_mode(parse_base10("game_mode"))
+    if inline is not None:
+        lobby_id, lobby = inline
+        return r.where(lobby_id.isNotNull()).select(
+            "match_id",
+            parse_base10("cluster_id").alias("cluster_id"),
+            decode_winner("winner").alias("winner"),
+            lobby.alias("lobby"),
+        )
     m = r.select(
         "match_id",
         parse_base10("cluster_id").alias("cluster_id"),
@@ -90,12 +98,20 @@ def pack_hero_indicators(tables: GameTables, rows: DataFrame | None = None) -> D
 
 
 def check_dimensions(tables: GameTables) -> None:
-    """Fail with every error-level dimension problem, if there is any."""
-    problems = dimension_problems(tables).where(F.col("severity") == "error")
-    found = bounded_collect(problems, "dimension problems", 1000)
-    if found:
-        listed = "; ".join(f"{r['entity']}.{r['check']}={r['value']}" for r in found)
-        raise DimensionError(f"dimension check failed: {listed}")
+    """Fail on any error-level dimension problem before anything is written.
+
+    The facts curation needs anyway - the hero order, the skill vocabulary
+    and the lobby and cluster lookups, all collected with a size cap - are
+    where repeated or missing ids, repeated or reserved names, tags that
+    differ only by case and a match layout that disagrees with the heroes
+    are detected, so checking costs no extra pass. ``dimension_problems``
+    lists every problem, warnings included, as a report.
+    """
+    tables.hero_rows
+    tables.skill_vocabulary
+    tables.lobby_lookup()
+    tables.cluster_lookup()
+    tables.checked_matches()
 
 
 def curate(

@@ -139,6 +139,8 @@ class GameTables:
         size cap); repeated ids or names and reserved names are errors.
         """
         rows = bounded_collect(self.heroes.select("id", "name").orderBy("id"), "heroes")
+        if any(r["id"] is None for r in rows):
+            raise DimensionError("heroes: a record has no id")
         ids = [r["id"] for r in rows if r["id"] is not None]
         names = [r["name"] for r in rows]
         if len(set(ids)) != len(ids):
@@ -198,10 +200,14 @@ class GameTables:
 
     @cached_property
     def _lobbies(self) -> DataFrame:
+        if self._lobby_rows is not None:
+            return F.broadcast(self.lobbies)
         return checked_lookup(self.lobbies, "id", "lobbies")
 
     @cached_property
     def _clusters(self) -> DataFrame:
+        if self._cluster_rows is not None:
+            return F.broadcast(self.clusters)
         return checked_lookup(self.clusters, "id", "cluster_regions")
 
     def lobby_of_mode(self, mode: F.Column) -> tuple[F.Column, F.Column] | None:
@@ -250,6 +256,8 @@ def _small_lookup_rows(df: DataFrame, what: str) -> list | None:
     rows = df.select("id", "name").limit(MAX_INLINE_LOOKUP + 1).collect()
     if len(rows) > MAX_INLINE_LOOKUP:
         return None
+    if any(r[0] is None for r in rows):
+        raise DimensionError(f"{what}: a record has no id")
     ids = [r[0] for r in rows if r[0] is not None]
     if len(set(ids)) != len(ids):
         repeated = sorted({i for i in ids if ids.count(i) > 1})
