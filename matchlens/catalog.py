@@ -774,7 +774,7 @@ cells AS (SELECT match_id, hero AS "column", 'not_a_code' AS problem, NULLIF(cod
 SELECT * FROM hdr WHERE problem IS NOT NULL
 UNION ALL SELECT * FROM cells"""
 
-REFERENCE_SQL = {
+SQL_STATEMENTS = {
     "most_picked_heroes": MOST_PICKED_HEROES_SQL,
     "most_picked_heroes_radiant": MOST_PICKED_HEROES_RADIANT_SQL,
     "most_picked_heroes_dire": MOST_PICKED_HEROES_DIRE_SQL,

@@ -18,9 +18,6 @@ RADIANT = "radiant"
 DIRE = "dire"
 DRAW = "draw"
 
-# Optional white space, an optional sign, decimal digits, optional white space.
-_BASE10 = r"^\s*([+-]?[0-9]+)\s*$"
-
 
 def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -58,10 +55,12 @@ def is_pick(code: Column | str) -> Column:
 def parse_base10(text: Column | str) -> Column:
     """Read text as an optionally signed base-10 integer after trimming white space.
 
-    Anything else ('2.0', 'x', empty text, NULL, out-of-range values) is NULL.
+    Anything else ('2.0', 'x', '1e3', empty text, NULL, out-of-range values)
+    is NULL. Spark's ``try_cast`` to bigint implements exactly this rule
+    (leading and trailing white space allowed, ASCII digits only, no
+    fraction or exponent, NULL on overflow) without a regular expression.
     """
-    digits = F.regexp_extract(as_column(text), _BASE10, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
+    return as_column(text).try_cast("bigint")
 
 
 def win_rate(wins: Column | str, games: Column | str) -> Column:

@@ -20,12 +20,12 @@ ORDERED = {
     "top_heroes_per_region",
 }
 
-CASES = [name for name in catalog.REFERENCE_SQL]
+CASES = [name for name in catalog.SQL_STATEMENTS]
 
 
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_sql_statement(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df = getattr(catalog, name)(spark, folder)
-    assert_same(df, catalog.REFERENCE_SQL[name], folder, ordered=name in ORDERED)
+    assert_same(df, catalog.SQL_STATEMENTS[name], folder, ordered=name in ORDERED)
