@@ -31,19 +31,23 @@ def team_masks(tables: GameTables, keep: tuple[str, ...] = ("winner", "has_detai
 
 
 def teams(masks: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """One row per team with at least one pick: ``keep``, team, lo, hi, size, won."""
-    sides = []
-    for side in (RADIANT, DIRE):
-        sides.append(
-            masks.select(
-                *keep,
+    """One row per team with at least one pick: ``keep``, team, lo, hi, size.
+
+    Both sides come out of one pass over ``masks`` (an inline of a two-element
+    array), so the scan and the mask encoding run once.
+    """
+    sides = F.array(
+        *[
+            F.struct(
                 F.lit(side).alias("team"),
                 F.col(f"{side}_lo").alias("lo"),
                 F.col(f"{side}_hi").alias("hi"),
                 F.col(f"{side}_size").alias("size"),
             )
-        )
-    return sides[0].unionByName(sides[1]).where(F.col("size") > 0)
+            for side in (RADIANT, DIRE)
+        ]
+    )
+    return masks.select(*keep, F.inline(sides)).where(F.col("size") > 0)
 
 
 def most_common_lineups(tables: GameTables, k: int = 10) -> DataFrame:
@@ -53,16 +57,16 @@ def most_common_lineups(tables: GameTables, k: int = 10) -> DataFrame:
     that reach the cut, and ties at the cut go to the lower lineup text.
     """
     masks = team_masks(tables, keep=())
-    counts = teams(masks, ()).groupBy("lo", "hi").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.first("size").alias("team_size")
-    )
+    counts = teams(masks, ()).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("occurrences"))
     # Every lineup tied with the k-th count may still win the tie-break by
-    # name, so all of them are named (a scalar subquery gives the k-th count).
+    # name, so all of them are named. A scalar subquery gives the k-th count;
+    # it aggregates exactly like ``counts``, so Spark reuses that exchange
+    # instead of scanning twice.
     kth = counts.orderBy(F.desc("occurrences")).limit(k).agg(F.min("occurrences")).scalar()
     contenders = counts.where(F.col("occurrences") >= kth)
     named = contenders.select(
         mask_names(F.col("lo"), F.col("hi"), tables.hero_names).alias("lineup"),
-        F.col("team_size").cast("int").alias("team_size"),
+        (F.bit_count("lo") + F.bit_count("hi")).cast("int").alias("team_size"),
         F.col("occurrences").cast("bigint").alias("occurrences"),
     )
     return top_k(named, "occurrences", ["lineup"], k)
@@ -102,16 +106,16 @@ def skill_count_win_rates(tables: GameTables) -> DataFrame:
         if r["hero"] in position:
             carriers[r["skill"]].append(position[r["hero"]])
     masks = team_masks(tables, keep=("winner", "has_details")).where(F.col("has_details"))
-    parts = []
+    per_side_skill = []
     for side in (RADIANT, DIRE):
         lo, hi = F.col(f"{side}_lo"), F.col(f"{side}_hi")
-        per_skill = F.array(
-            *[F.struct(F.lit(s).alias("skill"), mask_overlap(lo, hi, carriers[s]).alias("carriers")) for s in vocab]
-        )
-        parts.append(
-            masks.select((F.col("winner") == F.lit(side)).alias("won"), F.inline(per_skill))
-        )
-    sides = parts[0].unionByName(parts[1])
+        won = F.col("winner") == F.lit(side)
+        per_side_skill += [
+            F.struct(won.alias("won"), F.lit(s).alias("skill"), mask_overlap(lo, hi, carriers[s]).alias("carriers"))
+            for s in vocab
+        ]
+    # Both sides and every tag in one pass: an inline of 2 x tags structs per match.
+    sides = masks.select(F.inline(F.array(*per_side_skill)))
     return (
         sides.groupBy("skill", "carriers")
         .agg(
