@@ -194,6 +194,11 @@ def lobby_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.lobby_summary(t, summaries.match_cube(t))
 
 
+def lobby_region_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches per (lobby kind, region) with radiant wins, dire wins and draws."""
+    return summaries.lobby_region_matches(summaries.match_cube(_tables(spark, folder)))
+
+
 def region_hero_pick_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Picks per (region, hero) before any ranking."""
     return summaries.region_hero_pick_counts(raw_pick_cube(_tables(spark, folder)))
@@ -592,6 +597,11 @@ SELECT l.id AS lobby_id, l.name AS lobby, coalesce(matches, 0)::BIGINT AS matche
        coalesce(draws, 0)::BIGINT AS draws
 FROM lobbies l LEFT JOIN played ON played.lobby_id = l.id"""
 
+LOBBY_REGION_MATCHES_SQL = f"""WITH {_MATCHES}
+SELECT lobby, region, count(*)::BIGINT AS matches, count(*) FILTER (WHERE w = 'radiant')::BIGINT AS radiant_wins,
+       count(*) FILTER (WHERE w = 'dire')::BIGINT AS dire_wins, count(*) FILTER (WHERE w = 'draw')::BIGINT AS draws
+FROM o WHERE has_details AND region IS NOT NULL GROUP BY lobby, region"""
+
 REGION_HERO_PICK_COUNTS_SQL = f"""WITH {_MATCHES}
 SELECT region, hero, count(*)::BIGINT AS picks FROM p WHERE has_details AND region IS NOT NULL GROUP BY region, hero"""
 
@@ -800,6 +810,7 @@ SQL_STATEMENTS = {
     "matches_per_cluster": MATCHES_PER_CLUSTER_SQL,
     "lobby_summary": LOBBY_SUMMARY_SQL,
     "region_hero_pick_counts": REGION_HERO_PICK_COUNTS_SQL,
+    "lobby_region_matches": LOBBY_REGION_MATCHES_SQL,
     "hero_side_win_rates": HERO_SIDE_WIN_RATES_SQL,
     "hero_win_rates_by_region": HERO_WIN_RATES_BY_REGION_SQL,
     "hero_win_rates_by_lobby": HERO_WIN_RATES_BY_LOBBY_SQL,

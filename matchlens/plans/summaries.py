@@ -121,6 +121,24 @@ def lobby_summary(tables: GameTables, mcube: DataFrame) -> DataFrame:
     )
 
 
+def lobby_region_matches(mcube: DataFrame) -> DataFrame:
+    """Matches with a lobby and a known cluster per (lobby kind, region), by outcome.
+
+    Shows where each kind of game is played and whether side advantage
+    differs between places; the counts add up to region_summary's matches.
+    """
+    return (
+        mcube.where(F.col("has_details") & F.col("region").isNotNull())
+        .groupBy("lobby", "region")
+        .agg(
+            F.sum("n").cast("bigint").alias("matches"),
+            _sum_if(F.col("winner") == RADIANT).alias("radiant_wins"),
+            _sum_if(F.col("winner") == DIRE).alias("dire_wins"),
+            _sum_if(F.col("winner") == DRAW).alias("draws"),
+        )
+    )
+
+
 def _rates(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("picks"), _sum_if(F.col("won")).alias("wins")).select(
         *keys, "picks", "wins", win_rate("wins", "picks").alias("win_rate")
