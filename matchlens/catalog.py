@@ -784,6 +784,37 @@ cells AS (SELECT match_id, hero AS "column", 'not_a_code' AS problem, NULLIF(cod
 SELECT * FROM hdr WHERE problem IS NOT NULL
 UNION ALL SELECT * FROM cells"""
 
+VALIDATE_DIMENSIONS_SQL = """
+WITH dims AS (
+  SELECT 'heroes' AS entity, id, name FROM heroes
+  UNION ALL SELECT 'lobbies', id, name FROM lobbies
+  UNION ALL SELECT 'cluster_regions', id, name FROM cluster_regions),
+tags AS (SELECT DISTINCT s AS skill FROM (SELECT unnest(skills) AS s FROM heroes) WHERE s IS NOT NULL),
+cols AS (SELECT column_name, row_number() OVER () - 1 AS pos FROM (DESCRIBE matches)),
+order_ok AS (
+  SELECT (SELECT count(*) FROM cols) = (SELECT count(*) FROM heroes) + 4
+     AND NOT EXISTS (
+       SELECT 1 FROM (SELECT name, row_number() OVER (ORDER BY id) + 3 AS pos FROM heroes WHERE id IS NOT NULL) h
+       LEFT JOIN cols c ON c.pos = h.pos WHERE c.column_name IS DISTINCT FROM h.name)
+     AND (SELECT string_agg(column_name, ',' ORDER BY pos) FROM cols WHERE pos < 4)
+         = 'winner,cluster_id,game_mode,game_type' AS ok)
+SELECT entity, 'duplicate_id' AS "check", 'error' AS severity, CAST(id AS VARCHAR) AS value
+FROM dims WHERE id IS NOT NULL GROUP BY entity, id HAVING count(*) > 1
+UNION ALL SELECT entity, 'null_id', 'error', name FROM dims WHERE id IS NULL
+UNION ALL SELECT 'heroes', 'duplicate_name', 'error', name FROM heroes WHERE name IS NOT NULL
+  GROUP BY name HAVING count(*) > 1
+UNION ALL SELECT DISTINCT 'heroes', 'reserved_name', 'error', name FROM heroes
+  WHERE name IN ('winner', 'cluster_id', 'game_mode', 'game_type')
+UNION ALL SELECT 'heroes', 'reserved_name', 'error', skill FROM tags WHERE skill IN ('id', 'name', 'localized_name')
+UNION ALL SELECT 'heroes', 'case_collision', 'error', skill FROM tags
+  WHERE lower(skill) IN (SELECT lower(skill) FROM tags GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'heroes', 'null_skills', 'warning', name FROM heroes WHERE skills IS NULL
+UNION ALL SELECT 'heroes', 'empty_skills', 'warning', name FROM heroes WHERE len(skills) = 0
+UNION ALL SELECT 'heroes', 'null_skill_element', 'warning', name FROM heroes WHERE list_count(skills) < len(skills)
+UNION ALL SELECT 'heroes', 'repeated_skill', 'warning', name FROM heroes
+  WHERE len(list_distinct(list_filter(skills, lambda x: x IS NOT NULL))) < list_count(skills)
+UNION ALL SELECT 'heroes', 'column_mismatch', 'error', NULL FROM order_ok WHERE NOT ok"""
+
 SQL_STATEMENTS = {
     "most_picked_heroes": MOST_PICKED_HEROES_SQL,
     "most_picked_heroes_radiant": MOST_PICKED_HEROES_RADIANT_SQL,
@@ -811,6 +842,7 @@ SQL_STATEMENTS = {
     "lobby_summary": LOBBY_SUMMARY_SQL,
     "region_hero_pick_counts": REGION_HERO_PICK_COUNTS_SQL,
     "lobby_region_matches": LOBBY_REGION_MATCHES_SQL,
+    "validate_dimensions": VALIDATE_DIMENSIONS_SQL,
     "hero_side_win_rates": HERO_SIDE_WIN_RATES_SQL,
     "hero_win_rates_by_region": HERO_WIN_RATES_BY_REGION_SQL,
     "hero_win_rates_by_lobby": HERO_WIN_RATES_BY_LOBBY_SQL,
