@@ -34,7 +34,7 @@ MAX_MASK_BITS = 128
 _BITS = np.arange(64, dtype=np.uint64)
 
 
-def _side_matrices(codes: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def side_matrices(codes: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(rows x width) 0/1 matrices of the cells exactly '1' and exactly '-1'."""
     n = len(codes)
     if n == 0:
@@ -86,7 +86,7 @@ def with_team_masks(df: DataFrame, codes: str, width: int, keep: Sequence[str])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rad, dire = _side_matrices(b.column(codes), width)
+            rad, dire = side_matrices(b.column(codes), width)
             r_lo, r_hi = _masks(rad)
             d_lo, d_hi = _masks(dire)
             cols = [b.column(k) for k in keep] + [
@@ -137,6 +137,10 @@ def mask_names(lo: Column, hi: Column, labels: Sequence[str], sep: str = ",") ->
 
 PAIR_FIELDS = ("a", "b", "same_games", "same_wins", "cross_games", "cross_wins")
 
+# Rows per matrix product: each product cell counts at most this many rows, well
+# below 2**24, so float32 sums (fast BLAS) are exact integers.
+EXACT_ROWS = 1 << 20
+
 
 def pair_counts(df: DataFrame, codes: str, width: int, radiant_won: str, dire_won: str) -> DataFrame:
     """Hero-by-hero counts over the rows of ``df``, summed across partitions.
@@ -159,16 +163,19 @@ def pair_counts(df: DataFrame, codes: str, width: int, radiant_won: str, dire_wo
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = np.zeros((4, width, width), dtype=np.int64)
         for b in batches:
-            rad, dire = _side_matrices(b.column(codes), width)
-            R, D = rad.astype(np.float32), dire.astype(np.float32)
-            rw = pc.fill_null(b.column("__rw"), False).to_numpy(zero_copy_only=False).astype(np.float32)[:, None]
-            dw = pc.fill_null(b.column("__dw"), False).to_numpy(zero_copy_only=False).astype(np.float32)[:, None]
-            Rw, Dw = R * rw, D * dw
-            # Batches hold at most a few thousand rows, so float32 products are exact.
-            acc[0] += np.rint(R.T @ R + D.T @ D).astype(np.int64)
-            acc[1] += np.rint(Rw.T @ R + Dw.T @ D).astype(np.int64)
-            acc[2] += np.rint(R.T @ D + D.T @ R).astype(np.int64)
-            acc[3] += np.rint(Rw.T @ D + Dw.T @ R).astype(np.int64)
+            rad, dire = side_matrices(b.column(codes), width)
+            rw_all = pc.fill_null(b.column("__rw"), False).to_numpy(zero_copy_only=False)
+            dw_all = pc.fill_null(b.column("__dw"), False).to_numpy(zero_copy_only=False)
+            # Chunks of at most EXACT_ROWS rows keep every float32 count exact.
+            for start in range(0, len(rad), EXACT_ROWS):
+                stop = start + EXACT_ROWS
+                R, D = rad[start:stop].astype(np.float32), dire[start:stop].astype(np.float32)
+                Rw = R * rw_all[start:stop].astype(np.float32)[:, None]
+                Dw = D * dw_all[start:stop].astype(np.float32)[:, None]
+                acc[0] += np.rint(R.T @ R + D.T @ D).astype(np.int64)
+                acc[1] += np.rint(Rw.T @ R + Dw.T @ D).astype(np.int64)
+                acc[2] += np.rint(R.T @ D + D.T @ R).astype(np.int64)
+                acc[3] += np.rint(Rw.T @ D + Dw.T @ R).astype(np.int64)
         idx = np.arange(width)
         acc[0][idx, idx] = 0
         acc[1][idx, idx] = 0

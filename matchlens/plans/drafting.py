@@ -159,7 +159,7 @@ def withheld_pick_drafts(df: DataFrame, codes: str, width: int) -> DataFrame:
     position, which is withheld; enemy = all dire heroes. Output: draft_id,
     side ('radiant'), own, enemy (array<int> positions), withheld (int).
     """
-    from matchlens.operators.team_masks import _side_matrices
+    from matchlens.operators.team_masks import side_matrices
 
     out = pa.schema(
         [
@@ -173,7 +173,7 @@ def withheld_pick_drafts(df: DataFrame, codes: str, width: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rad, dire = _side_matrices(b.column(codes), width)
+            rad, dire = side_matrices(b.column(codes), width)
             has = rad.any(axis=1)
             ids = b.column("match_id").to_numpy(zero_copy_only=False)[has]
             rad, dire = rad[has], dire[has]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlens.functions.codes import DIRE, RADIANT
-from matchlens.operators.team_masks import _side_matrices
+from matchlens.operators.team_masks import side_matrices
 from matchlens.operators.reshape import pack_columns
 from matchlens.plans.outcomes import match_outcomes
 from matchlens.plans.tables import GameTables
@@ -45,7 +45,7 @@ def _signed_features(df: DataFrame, codes: str, width: int, keep: list[str]) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rad, dire = _side_matrices(b.column(codes), width)
+            rad, dire = side_matrices(b.column(codes), width)
             x = rad.astype(np.float64) - dire.astype(np.float64)
             offsets = pa.array(np.arange(0, (len(x) + 1) * width, width, dtype=np.int32))
             arr = pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1)))
