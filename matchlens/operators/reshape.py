@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.codes import DIRE, DIRE_CODE, RADIANT, RADIANT_CODE, decode_team
@@ -41,15 +41,8 @@ def vocabulary(df: DataFrame, array_col: str, out: str = "value") -> DataFrame:
     distinct = (
         df.select(F.explode(col(array_col)).alias(out)).where(F.col(out).isNotNull()).distinct()
     )
-    return distinct.select(
-        out, (F.dense_rank().over(_global_order(out)) - 1).cast("int").alias("position")
-    )
-
-
-def _global_order(c: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col(c))
+    # One row per distinct tag, so a single ordered window is small.
+    return distinct.select(out, (F.dense_rank().over(Window.orderBy(out)) - 1).cast("int").alias("position"))
 
 
 def contains_flag(array_col: Column, value: str) -> Column:
@@ -96,25 +89,6 @@ def decode_signed_cells(
     )
 
 
-def decode_packed_picks(
-    df: DataFrame, codes: str, names: Sequence[str], keep: Sequence[str], label: str = "hero", team: str = "team"
-) -> DataFrame:
-    """Picks of a packed code array whose position i stands for ``names[i]``.
-
-    The array is position-exploded and filtered: a tight generated loop that
-    stays inside one code-generated stage, with the name looked up by
-    position afterwards for the few cells that are picks.
-    """
-    labels = F.array(*[F.lit(n) for n in names])
-    cells = df.select(*[col(c) for c in keep], F.posexplode(col(codes)).alias("__pos", "__code"))
-    picks = cells.where(F.col("__code").isin(RADIANT_CODE, DIRE_CODE))
-    return picks.select(
-        *[col(c) for c in keep],
-        F.get(labels, F.col("__pos")).alias(label),
-        F.when(F.col("__code") == F.lit(RADIANT_CODE), F.lit(RADIANT)).otherwise(F.lit(DIRE)).alias(team),
-    )
-
-
 def count_code(codes: Column, code: str) -> Column:
     """Number of elements of a packed code array equal to ``code`` exactly (as int)."""
     return (F.size(codes) - F.size(F.array_remove(codes, F.lit(code)))).cast("int")
@@ -135,19 +109,3 @@ def decode_packed(
         F.get(names, F.col("position")).alias(label),
         decode_team("__code").alias(team),
     )
-
-
-def count_codes(names: Sequence[str], code: str) -> Column:
-    """Number of the named text columns holding exactly ``code`` (as int)."""
-    if not names:
-        return F.lit(0)
-    terms = [F.when(col(n) == F.lit(code), F.lit(1)).otherwise(F.lit(0)) for n in names]
-    return balanced_sum(terms).cast("int")
-
-
-def balanced_sum(terms: Sequence[Column]) -> Column:
-    """Sum of many columns as a balanced tree, keeping expression depth logarithmic."""
-    terms = list(terms)
-    while len(terms) > 1:
-        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]

@@ -23,20 +23,6 @@ from matchlens.functions.codes import decode_winner, parse_base10
 from matchlens.functions.names import col
 from matchlens.operators.reshape import count_code, decode_signed_cells, pack_columns
 from matchlens.plans.tables import GameTables
-from matchlens.sources.schemas import MATCH_HEADER
-
-OUTCOME_COLUMNS = (
-    "winner_code",
-    "cluster_text",
-    "game_mode_text",
-    "winner",
-    "cluster_key",
-    "lobby_id",
-    "lobby",
-    "has_details",
-    "region",
-)
-
 
 def match_outcomes(tables: GameTables, matches: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per match row: decoded winner, lobby and region beside the hero cells.
@@ -150,7 +136,3 @@ def pick_cube(picks: DataFrame) -> DataFrame:
 def raw_pick_cube(tables: GameTables) -> DataFrame:
     """``pick_cube`` computed from the raw match rows in one scan."""
     return pick_cube(outcome_picks(tables))
-
-
-def header_columns() -> tuple[str, ...]:
-    return MATCH_HEADER
