@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm import language_id, mixing, packing, quality_ledger, shards, surrogates, toxicity
+from matchlens.llm.near_texts import near_duplicates
+from matchlens.llm.near_vectors import near_vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +65,15 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces of at most 2048 tokens and their places in as few sequences as possible."""
     return packing.pack(_documents(spark, folder))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with the same label and a cosine of 0.93 or more."""
+    found = near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80% of their four-word shingles, and the one to keep of each."""
+    found = near_duplicates(_documents(spark, folder), words=4)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
