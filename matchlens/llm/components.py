@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from matchlens.llm.durable import durable
 
 
+LINKS_PER_TASK = 100_000
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -39,4 +42,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state[0] == 0 or state == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before, now = state, durable(_small_star(_large_star(now)))
+        # A round has no more links than the one before, so their number gives that of the tasks worth starting.
+        before, now = state, durable(_small_star(_large_star(now)).coalesce(1 + state[0] // LINKS_PER_TASK))

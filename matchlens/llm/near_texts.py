@@ -38,6 +38,7 @@ BANDS, ROWS = 48, 7
 CHUNK_SETS, CHUNK_SHINGLES = 1000, 4_000_000
 HUBS = 16
 BROADCAST_KEYS = 1_000_000
+DEALT = ["node", "group", "chunks", "at"]
 #: Estimates further below the threshold than this are never links (over five standard errors).
 DOUBT = 0.12
 
@@ -67,6 +68,14 @@ def candidates(sets: DataFrame) -> DataFrame:
     return groups.union(heads).withColumnRenamed("component", "group")
 
 
+def dealt(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node``, ``group``, the group's number of ``chunks`` and the node's own, ``at``."""
+    sized = groups.join(sets.select("node", "n_shingles"), "node")
+    sizes = sized.groupBy("group").agg(F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("_shingles"))
+    chunks = F.greatest(F.ceil(F.col("_n") / CHUNK_SETS), F.ceil(F.col("_shingles") / CHUNK_SHINGLES)).cast("int")
+    return sized.join(sizes.select("group", chunks.alias("chunks")), "group").select("node", "group", "chunks", F.pmod(F.xxhash64("node"), F.col("chunks")).alias("at"))
+
+
 def _shingled(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketcher = Sketcher(BANDS, ROWS)
@@ -74,8 +83,8 @@ def _shingled(words: int):
             for part, texts in texts_of(batch):
                 sets = [shingles(t, words) for t in texts]
                 registers = [sketcher.registers(s).tobytes() for s in sets]
-                arrays = [part.column("node"), part.column("group"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(registers, pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, ["node", "group", "shingles", "registers"])
+                arrays = [*(part.column(c) for c in DEALT), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(registers, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, [*DEALT, "shingles", "registers"])
 
     return run
 
@@ -91,9 +100,10 @@ def _linked(a: np.ndarray, b: np.ndarray, similar: float) -> bool:
 def _compare(similar: float):
     """Links within each chunk. Rows with ``asks`` are compared with all others, or, where none has it, all with all.
 
-    ``part`` holds what is known to be linked. Emits a link (a, b) where two parts
-    meet, and (node, null) with the node's likely number of links for each chunk's
-    best connected sets.
+    ``part`` holds what is known to be linked. Between the asking rows and others,
+    emits a link (a, b) wherever two parts meet. Otherwise emits each node with the
+    least node that it is linked with in the chunk, and the best connected nodes as
+    (node, null) with their likely number of links.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,64 +123,79 @@ def _compare(similar: float):
                         links.append((ids[p], ids[other], 0))
                         part[part == part[other]] = part[p]
             if not asks.any():
+                least = {p: ids[part == p].min() for p in np.unique(part)}
                 best = np.argsort(-degree, kind="stable")[:HUBS]
-                links += [(ids[p], None, int(degree[i])) for i, p in zip(best, pivots[best])]
+                links = [(i, least[p], 0) for i, p in zip(ids, part) if i != least[p]]
+                links += [(ids[pivots[i]], None, int(degree[i])) for i in best]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in range(3)], ["a", "b", "degree"])
 
     return run
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with ``part``: the least node that each is linked with."""
-    parts = connected_components(links).withColumnRenamed("component", "_part")
-    return members.drop("part").join(parts, "node", "left").withColumn("part", F.coalesce("_part", "node")).drop("_part")
+def _with_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """``members`` with ``part``: the least node that each is known to be linked with."""
+    known = parts.withColumnRenamed("component", "_part")
+    return members.join(known, "node", "left").withColumn("part", F.coalesce("_part", "node")).drop("_part")
 
 
-def confirmed_links(members: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """Links (a, b) that connect all members of (node, group, shingles, registers) whose sets are similar enough."""
-    compare = lambda rows: durable(by_group(rows, "chunk").mapInArrow(_compare(similar), "a bigint, b bigint, degree bigint"))
+def _compared(rows: DataFrame, similar: float) -> DataFrame:
     columns = ["node", "shingles", "registers", "part", "chunk", "asks"]
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_n"), F.sum(F.octet_length("shingles") / 8).alias("_shingles"))
-    chunks = F.greatest(F.ceil(F.col("_n") / CHUNK_SETS), F.ceil(F.col("_shingles") / CHUNK_SHINGLES)).cast("int")
-    dealt = members.join(sizes.where("_n > 1").select("group", chunks.alias("chunks")), "group")
-    dealt = durable(dealt.withColumn("_at", F.pmod(F.xxhash64("node"), F.col("chunks"))).withColumn("chunk", F.xxhash64("group", "_at")))
-    found = compare(dealt.select("*", F.col("node").alias("part"), F.lit(False).alias("asks")).select(columns))
-    links = found.where("b IS NOT NULL").select("a", "b")
-
-    cut = dealt.where("chunks > 1")
-    if cut.isEmpty():
-        return links
-    by_degree = Window.partitionBy("group").orderBy(F.desc("degree"), "node")
-    degrees = found.where("b IS NULL").select(F.col("a").alias("node"), "degree")
-    hubs = cut.select("node", "group").join(degrees, "node").withColumn("_rank", F.row_number().over(by_degree)).where(F.col("_rank") <= HUBS)
-    links = durable(links.union(_asked(cut, hubs.select("node"), links, compare, columns)))
-    parts = _labelled(cut.select("node", "group"), links)
-    largest = parts.groupBy("group", "part").count().groupBy("group").agg(F.max(F.struct("count", "part")).alias("_m")).select("group", F.col("_m.part").alias("_largest"))
-    apart = parts.join(largest, "group").where("part <> _largest").select("node")
-    return links.union(_asked(cut, apart, links, compare, columns))
+    return durable(by_group(rows.select(columns), "chunk").mapInArrow(_compare(similar), "a bigint, b bigint, degree bigint"))
 
 
-def _asked(cut: DataFrame, asking: DataFrame, links: DataFrame, compare, columns: list[str]) -> DataFrame:
+def _asked(known: DataFrame, asking: DataFrame, similar: float) -> DataFrame:
     """Links between the ``asking`` nodes, in blocks, and all members of their groups."""
-    known = _labelled(cut, links)
     askers = known.join(asking.distinct(), "node")
     blocks = askers.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / CHUNK_SETS).cast("int").alias("_blocks"))
     block = F.pmod(F.xxhash64("node", F.lit(1)), F.col("_blocks")).cast("int").alias("_block")
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     asked = known.join(blocks, "group").withColumn("_block", every(F.col("_blocks"))).withColumn("asks", F.lit(False))
-    asks = askers.join(blocks, "group").select("*", block).withColumn("_at", every(F.col("chunks"))).withColumn("asks", F.lit(True))
-    met = asked.unionByName(asks).withColumn("chunk", F.xxhash64("group", "_at", "_block"))
-    return compare(met.select(columns)).where("b IS NOT NULL").select("a", "b")
+    asks = askers.join(blocks, "group").select("*", block).drop("at").withColumn("at", every(F.col("chunks"))).withColumn("asks", F.lit(True))
+    met = asked.unionByName(asks).withColumn("chunk", F.xxhash64("group", "at", "_block"))
+    return _compared(met, similar).select("a", "b")
+
+
+def confirmed(members, plan: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """``node`` and ``component`` of the sets of the plan that are linked, as far as their sets are similar enough.
+
+    ``members`` reads the sets of the nodes of a plan, or of a part of it.
+    """
+    alone = F.lit(False).alias("asks")
+    found = _compared(members(plan).select("*", F.col("node").alias("part"), F.xxhash64("group", "at").alias("chunk"), alone), similar)
+    parts = found.where("b IS NOT NULL").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    large = plan.where("chunks > 1")
+    if large.isEmpty():
+        return parts
+
+    cut = durable(members(large))
+    by_degree = Window.partitionBy("group").orderBy(F.desc("degree"), "node")
+    degrees = found.where("b IS NULL").select(F.col("a").alias("node"), "degree")
+    hubs = large.join(degrees, "node").withColumn("_rank", F.row_number().over(by_degree)).where(F.col("_rank") <= HUBS)
+    links = lambda parts, more: parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
+    parts = connected_components(links(parts, _asked(_with_parts(cut, parts), hubs.select("node"), similar)))
+
+    placed = _with_parts(large, parts)
+    largest = placed.groupBy("group", "part").count().groupBy("group").agg(F.max(F.struct("count", "part")).alias("_m")).select("group", F.col("_m.part").alias("_largest"))
+    apart = durable(placed.join(largest, "group").where("part <> _largest").select("node"))
+    if apart.isEmpty():
+        return parts
+    more = _asked(_with_parts(cut, parts), apart, similar)
+    return parts if more.isEmpty() else connected_components(links(parts, more))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, similar: float = SIMILAR) -> DataFrame:
     """Per row of (doc_id, text): ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links."""
     rows = durable(sketched(docs, words))
-    sets = durable(rows.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
-    groups = durable(candidates(sets))
-    near = F.broadcast(groups) if groups.count() <= BROADCAST_KEYS else groups
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(near, "node").groupBy("node", "group").agg(F.min("text").alias("text"))
-    members = texts.mapInArrow(_shingled(words), "node bigint, group bigint, shingles binary, registers binary")
-    linked = connected_components(confirmed_links(members, similar))
+    found = rows.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
+    sets = durable(found.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+    plan = durable(dealt(candidates(sets), sets))
+    small = plan.count() <= BROADCAST_KEYS
+
+    def members(some: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").alias("node"), "text").join(F.broadcast(some) if small else some, "node")
+        once = texts.groupBy(DEALT).agg(F.min("text").alias("text"))
+        return once.mapInArrow(_shingled(words), "node bigint, group bigint, chunks int, at bigint, shingles binary, registers binary")
+
+    linked = confirmed(members, plan, similar)
     known = sets.select("set_id", "node").join(linked, "node", "left").select("set_id", F.coalesce("component", "node").alias("_component"))
     return rows.join(known, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"))
