@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import language_id, mixing, packing, quality_ledger, shards, surrogates, toxicity
+from matchlens.llm import language_id, language_model, mixing, packing, quality_ledger, shards, surrogates, toxicity
 from matchlens.llm.near_texts import near_duplicates
 from matchlens.llm.near_vectors import near_vectors
 
@@ -77,3 +77,9 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word shingles, and the one to keep of each."""
     found = near_duplicates(_documents(spark, folder), words=4)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every text under a model learnt from the documents outside the held-out fold."""
+    scored = language_model.score(_documents(spark, folder), _fold(7) != 2)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
