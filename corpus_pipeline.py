@@ -24,8 +24,8 @@ SURROGATE_KEY = "matchlens"
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a model learnt from the folder's labels."""
-    model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    toxic = toxicity.score(docs, model).where("score >= 0.5").select("doc_id").distinct()
+    scored = toxicity.score(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    toxic = scored.where("score >= 0.5").select("doc_id").distinct()
     return docs.join(nearby(toxic), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -58,7 +58,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each text is toxic, learnt from labels outside the held-out fold."""
     docs = _documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(_fold(5) != 0)
-    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    scored = toxicity.score(docs, labels)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -42,19 +42,23 @@ MINING_ROWS = 20_000
 CANDIDATES = 20_000
 
 
-def lexicon(labelled: DataFrame, most: int = LEXICON_WORDS, sample_rows: int = MINING_ROWS) -> frozenset[str]:
+def _usable(labels: DataFrame) -> DataFrame:
+    return labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+
+
+def lexicon(docs: DataFrame, labels: DataFrame, most: int = LEXICON_WORDS, sample_rows: int = MINING_ROWS) -> frozenset[str]:
     """The built-in insults and up to ``most`` words typical of toxic texts.
 
-    Mined from about ``sample_rows`` labelled rows of (doc_id, text, toxic), read
-    whole. A word must be in one toxic text of 250 at least, thirty times as often
+    Mined from about ``sample_rows`` labelled texts, read whole. A word must be in one toxic text of 250 at least, thirty times as often
     as in clean ones, and follow five different words there: copies of one text
     repeat their words too, but always after the same ones.
     """
-    toxic, clean = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    toxic, clean = _usable(labels).agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not toxic:
         return frozenset(INSULTS)
     cut = min(1.0, sample_rows / (toxic + clean))
-    rows = durable(labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("lexicon")), F.lit(1 << 20)) < cut * (1 << 20)).select("text", "toxic"))
+    sampled = F.pmod(F.xxhash64("doc_id", F.lit("lexicon")), F.lit(1 << 20)) < cut * (1 << 20)
+    rows = durable(docs.select("doc_id", "text").where(sampled).join(_usable(labels).where(sampled), "doc_id").select("text", "toxic"))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,49 +117,45 @@ def _masked(word: str, insults: frozenset[str]) -> bool:
     return any(pattern.fullmatch(i) for i in insults)
 
 
-def features(docs: DataFrame, insults: frozenset[str], carry: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, the ``carry`` columns and ``features`` for every whole text."""
-    kept = ["doc_id", *carry]
+def features(docs: DataFrame, insults: frozenset[str]) -> DataFrame:
+    """``doc_id`` and ``features`` for every whole text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in texts_of(batch):
                 values = pa.array([measure(t, insults) for t in texts], pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), values], [*kept, "features"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), values], ["doc_id", "features"])
 
-    types = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.select(*kept, "text").mapInArrow(rows, f"{types}, features array<double>")
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {key}, features array<double>")
 
 
 @dataclass
 class ToxicityModel:
-    """A lexicon, fitted trees, and the steps that turn their scores into probabilities."""
+    """Fitted trees, and the steps that turn their scores into probabilities."""
 
-    insults: frozenset[str]
     trees: GBTClassificationModel
     raw: np.ndarray
     probability: np.ndarray
 
 
-def fit(docs: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3) -> ToxicityModel:
-    """Learn from all labelled rows; a fifth of them, by a hash of the key, only calibrates."""
-    labelled = docs.select("doc_id", "text").join(labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
-    insults = lexicon(labelled)
-    rows = durable(features(labelled, insults, ("toxic",)).withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit("folds")), F.lit(5))))
-    vectors = rows.select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("toxic"), "_fold")
+def fit(measured: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3) -> ToxicityModel:
+    """Learn from the features of all labelled texts; a fifth of them, by a hash of the key, only calibrates."""
+    folded = measured.join(_usable(labels), "doc_id").withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit("folds")), F.lit(5)))
+    vectors = durable(folded).select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("toxic"), "_fold")
     model = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, seed=1, maxBins=64).fit(vectors.where("_fold > 0"))
     held = model.transform(vectors.where("_fold = 0")).select(vector_to_array("probability")[1].alias("raw"), "toxic")
     steps = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(held)
-    return ToxicityModel(insults, model, steps.boundaries.toArray(), steps.predictions.toArray())
+    return ToxicityModel(model, steps.boundaries.toArray(), steps.predictions.toArray())
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def predict(measured: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every text: the probability that it is toxic.
 
     Between calibration steps the score is interpolated; the trees' own score has a
     small share, so that texts on one step keep their order.
     """
-    vectors = features(docs, model.insults).select("doc_id", array_to_vector("features").alias("features"))
+    vectors = measured.select("doc_id", array_to_vector("features").alias("features"))
     raw = model.trees.transform(vectors).select("doc_id", vector_to_array("probability")[1].alias("raw"))
     level = F.lit(float(model.probability[0]))
     points = list(zip(model.raw.tolist(), model.probability.tolist()))
@@ -163,3 +163,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         between = F.lit(y0) if x1 <= x0 else F.lit(y0) + (F.col("raw") - x0) * ((y1 - y0) / (x1 - x0))
         level = F.when(F.col("raw") >= x0, F.least(F.lit(max(y0, y1)), between)).otherwise(level)
     return raw.select("doc_id", (0.98 * F.greatest(F.lit(0.0), F.least(F.lit(1.0), level)) + 0.02 * F.col("raw")).alias("score"))
+
+
+def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scores for all texts of ``docs`` by a model learnt from those that ``labels`` marks. Each text is read once for both."""
+    measured = durable(features(docs, lexicon(docs, labels)))
+    return predict(measured, fit(measured, labels))
