@@ -40,6 +40,7 @@ FEATURES = ["insult_rate", "insult_kinds", "insult_near_address", "address_rate"
 LEXICON_WORDS = 200
 MINING_ROWS = 20_000
 CANDIDATES = 20_000
+LEAST_CALIBRATED = 10
 
 
 def _usable(labels: DataFrame) -> DataFrame:
@@ -140,11 +141,17 @@ class ToxicityModel:
 
 
 def fit(measured: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3) -> ToxicityModel:
-    """Learn from the features of all labelled texts; a fifth of them, by a hash of the key, only calibrates."""
+    """Learn from the features of all labelled texts; a fifth of them, by a hash of the key, only calibrates.
+
+    With fewer than ``LEAST_CALIBRATED`` rows of either label in that fifth, the
+    trees' own probabilities stand.
+    """
     folded = measured.join(_usable(labels), "doc_id").withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit("folds")), F.lit(5)))
     vectors = durable(folded).select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("toxic"), "_fold")
     model = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, seed=1, maxBins=64).fit(vectors.where("_fold > 0"))
     held = model.transform(vectors.where("_fold = 0")).select(vector_to_array("probability")[1].alias("raw"), "toxic")
+    if held.groupBy("toxic").count().where(F.col("count") >= LEAST_CALIBRATED).count() < 2:
+        return ToxicityModel(model, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
     steps = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(held)
     return ToxicityModel(model, steps.boundaries.toArray(), steps.predictions.toArray())
 
