@@ -12,7 +12,9 @@ global sort of the data:
 * Text formats have no row index. There, each scan split is a contiguous run
   of lines read in order inside one task, so ``monotonically_increasing_id``
   minus its smallest value within the split is the line's place in the split;
-  offsets are a running sum over splits ordered by (path, split start).
+  offsets are a running sum over splits ordered by (path, split start). Rows and
+  their splits are stored once under the checkpoint folder and read from there,
+  since a second scan may be split differently.
 
 Both results depend only on the files, never on partitioning or the run.
 """
@@ -22,15 +24,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many input files the offset table is joined with a shuffle
-# instead of being broadcast (one small row per file).
-MAX_BROADCAST_FILES = 200_000
+# The offset table has a 64-bit key and an offset per file or split: 16 bytes,
+# so this many rows are some 300 MB. Beyond it the table is joined with a shuffle.
+MAX_BROADCAST_PARTS = 20_000_000
 
 _FILE = "__file"
 _START = "__split_start"
 _ROW = "__row"
 _OFFSET = "__offset"
 _N = "__n"
+_KEY = "__key"
 
 
 def _has_row_index(df: DataFrame) -> bool:
@@ -48,10 +51,16 @@ def _offsets(counts: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-def _join_small(big: DataFrame, small: DataFrame, keys: list[str], n_files: int) -> DataFrame:
-    if n_files <= MAX_BROADCAST_FILES:
-        small = F.broadcast(small)
-    return big.join(small, keys, "inner")
+def _join_small(big: DataFrame, small: DataFrame, keys: list[str], n_parts: int) -> DataFrame:
+    """Join on a hash of the keys; two parts with the same hash are an error, never a wrong match."""
+    same = F.count(F.lit(1)).over(Window.partitionBy(_KEY))
+    hashed = small.withColumn(_KEY, F.xxhash64(*keys)).withColumn(
+        _KEY, F.when(same == 1, F.col(_KEY)).otherwise(F.raise_error(F.lit("two input files have the same path hash")))
+    )
+    hashed = hashed.drop(*keys)
+    if n_parts <= MAX_BROADCAST_PARTS:
+        hashed = F.broadcast(hashed)
+    return big.withColumn(_KEY, F.xxhash64(*keys)).join(hashed, _KEY, "inner")
 
 
 def with_row_position(scan: DataFrame, name: str = "match_id", durable_offsets: bool = False) -> DataFrame:
@@ -68,7 +77,6 @@ def with_row_position(scan: DataFrame, name: str = "match_id", durable_offsets:
     except Exception as err:
         raise ValueError("row positions need a DataFrame read directly from files") from err
     columns = [F.col(f"`{c}`") for c in scan.columns]
-    n_files = len(scan.inputFiles())
     if _has_row_index(scan):
         rows = scan.select(
             F.col("_metadata.file_path").alias(_FILE),
@@ -83,7 +91,7 @@ def with_row_position(scan: DataFrame, name: str = "match_id", durable_offsets:
         offsets = _offsets(counts, [_FILE])
         if durable_offsets:
             offsets = offsets.checkpoint(eager=True)
-        joined = _join_small(rows, offsets, [_FILE], n_files)
+        joined = _join_small(rows, offsets, [_FILE], len(scan.inputFiles()))
         position = F.col(_OFFSET) + F.col(_ROW)
     else:
         rows = scan.select(
@@ -91,7 +99,7 @@ def with_row_position(scan: DataFrame, name: str = "match_id", durable_offsets:
             F.col("_metadata.file_block_start").alias(_START),
             F.monotonically_increasing_id().alias(_ROW),
             *columns,
-        )
+        ).checkpoint()
         splits = rows.groupBy(_FILE, _START).agg(
             F.count(F.lit(1)).alias(_N), F.min(_ROW).alias("__first")
         )
@@ -100,6 +108,6 @@ def with_row_position(scan: DataFrame, name: str = "match_id", durable_offsets:
         )
         if durable_offsets:
             offsets = offsets.checkpoint(eager=True)
-        joined = _join_small(rows, offsets, [_FILE, _START], n_files * 64)
+        joined = _join_small(rows, offsets, [_FILE, _START], splits.count())
         position = F.col(_OFFSET) + F.col(_ROW) - F.col("__first")
     return joined.select(position.cast("bigint").alias(name), *columns)

@@ -209,7 +209,7 @@ class GameTables:
         rows = self._lobby_rows
         if rows is None:
             return None
-        key = mode - F.lit(self.lobby_offset)
+        key = F.try_subtract(mode, F.lit(self.lobby_offset))  # null, so no lobby, where it would overflow
         ids = _literal_map([(k, k) for k, _ in rows], "bigint")
         names = _literal_map(rows, "string")
         return F.element_at(ids, key), F.element_at(names, key)

@@ -80,7 +80,7 @@ def dimension_problems(tables: GameTables) -> DataFrame:
         )
     )
     if not _columns_match(tables):
-        parts.append(_rows(heroes.limit(1), "heroes", "column_mismatch", "error", F.lit(None)))
+        parts.append(_rows(heroes.sparkSession.range(1), "heroes", "column_mismatch", "error", F.lit(None)))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -143,3 +143,24 @@ def test_ties_at_cut_and_within_groups(spark):
     g = spark.createDataFrame([("r", "b", 5), ("r", "a", 5), ("r", "c", 4), ("s", "x", 1)], "region string, hero string, n long")
     got = sorted((r["region"], r["hero"], r["rank"]) for r in top_k_per_group(g, ["region"], "n", 1).collect())
     assert got == [("r", "a", 1), ("r", "b", 1), ("s", "x", 1)]
+
+
+def test_extreme_game_modes_have_no_lobby(spark, small_folder):
+    tables = GameTables.from_parquet(spark, small_folder)
+    two = tables.matches.limit(2).withColumn("game_mode", F.lit("-9223372036854775808"))
+    high = tables.matches.limit(2).withColumn("game_mode", F.lit("9223372036854775807"))
+    rows = spark.createDataFrame(two.union(high).collect(), tables.matches.schema)
+    modes = rows.select(parse_base10("game_mode").alias("mode"))
+    found, _ = tables.lobby_of_mode(F.col("mode"))
+    assert [r[0] for r in modes.select(found).collect()] == [None] * 4
+
+
+def test_csv_positions_survive_another_split(spark, scratch):
+    with open(f"{scratch}/lines.csv", "w") as f:
+        f.writelines(f"{i}\n" for i in range(3000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    placed = with_row_position(spark.read.schema("line string").csv(f"{scratch}/lines.csv"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    got = sorted((r["match_id"], int(r["line"])) for r in placed.collect())
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, i) for i in range(3000)]
