@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.codes import decode_winner as _decode_winner
 from matchlens.operators.reshape import decode_packed, explode_keep_parent, vocabulary
 from matchlens.operators.reshape import pack_columns
-from matchlens.plans import curation, drafting, graph, insights, jobs, lineups, quality, summaries, win_model
+from matchlens.plans import curation, drafting, graph, insights, jobs, lineups, quality, reports, summaries, win_model
 from matchlens.plans.validation import dimension_problems
 from matchlens.sources.storage import scratch_location, write_parquet
 from matchlens.plans.outcomes import match_outcomes, raw_pick_cube
@@ -252,6 +252,19 @@ def dropped_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.dropped_match_summary(summaries.match_cube(_tables(spark, folder)))
 
 
+# ---- timed match reports -------------------------------------------------------
+
+
+def daily_hero_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hero's pick and win rate per day, beside those of the week before."""
+    return reports.daily_hero_trends(_tables(spark, folder), spark.read.parquet(f"{folder}/match_reports.parquet"))
+
+
+def cluster_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most matches each server cluster ran at once, and when."""
+    return reports.cluster_peak_load(_tables(spark, folder), spark.read.parquet(f"{folder}/match_reports.parquet"))
+
+
 # ---- data quality ------------------------------------------------------------
 
 

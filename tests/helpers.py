@@ -30,8 +30,8 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-def assert_same(spark_df, sql: str, folder: str, ordered: bool = False) -> None:
-    cols, expected = duck_rows(sql, folder)
+def assert_same(spark_df, sql: str, folder: str, ordered: bool = False, tables=GAME_TABLES) -> None:
+    cols, expected = duck_rows(sql, folder, tables)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     if ordered:
