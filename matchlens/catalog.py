@@ -17,7 +17,7 @@ from matchlens.operators.reshape import decode_packed, explode_keep_parent, voca
 from matchlens.operators.reshape import pack_columns
 from matchlens.plans import curation, drafting, graph, insights, jobs, lineups, quality, reports, summaries, win_model
 from matchlens.plans.validation import dimension_problems
-from matchlens.sources.storage import scratch_location, write_parquet
+from matchlens.sources.storage import scratch_location
 from matchlens.plans.outcomes import match_outcomes, raw_pick_cube
 from matchlens.plans.tables import GameTables
 
@@ -274,12 +274,10 @@ def validate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_cell_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Fields that are not a recognised code, written to a quarantine table and read back."""
-    t = _tables(spark, folder)
-    anomalies = quality.match_cell_anomalies(t, curation.match_rows(t))
-    out = scratch_location(spark, "quarantine")
-    write_parquet(anomalies, out)
-    return spark.read.parquet(out)
+    """Fields that are not a recognised code: the quarantine table that curation writes."""
+    curated = scratch_location(spark, "curated")
+    jobs.curate_job(spark, _tables(spark, folder), curated)
+    return spark.read.parquet(f"{curated}/{curation.QUARANTINE}")
 
 
 def repeated_match_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,9 @@
 * ``match_hero_names`` - one row per pick: match_id, hero, team;
 * ``regions`` - cluster_id, region.
 
+Beside them, ``quarantine`` lists every match field that is no recognised code;
+it removes nothing from the other tables.
+
 Match ids are row positions (``matchlens.operators.row_ids``). The per-file
 offsets are computed once and checkpointed, so both match tables use the same
 ids; each table reads only the columns it needs, so the two writes together
@@ -21,10 +24,12 @@ from matchlens.functions.codes import decode_winner, parse_base10
 from matchlens.functions.names import col
 from matchlens.operators.reshape import decode_signed_cells, multi_hot_columns, multi_hot_vector, pack_columns
 from matchlens.operators.row_ids import with_row_position
+from matchlens.plans.quality import match_cell_anomalies
 from matchlens.plans.tables import GameTables
 from matchlens.sources.storage import refuse_existing, write_parquet
 
 CURATED_TABLES = ("ohe_heroes", "match_details", "match_hero_names", "regions")
+QUARANTINE = "quarantine"
 
 
 def curated_regions(tables: GameTables) -> DataFrame:
@@ -120,13 +125,13 @@ def curate(
     out: str,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Run curation: validate, assign match ids once, write four Parquet folders.
+    """Run curation: validate, assign match ids once, write four Parquet folders and the quarantine.
 
     Nothing is written if a dimension check fails or (without ``overwrite``)
-    an output folder exists. Returns (table, rows) for the written tables.
+    an output folder exists. Returns (table, rows) for the four curated tables.
     """
     check_dimensions(tables)
-    paths = {t: f"{out.rstrip('/')}/{t}" for t in CURATED_TABLES}
+    paths = {t: f"{out.rstrip('/')}/{t}" for t in (*CURATED_TABLES, QUARANTINE)}
     refuse_existing(spark, list(paths.values()), overwrite)
 
     rows = match_rows(tables, durable_ids=True)
@@ -134,6 +139,7 @@ def curate(
     write_parquet(curated_regions(tables), paths["regions"], overwrite)
     write_parquet(curated_match_details(tables, rows), paths["match_details"], overwrite)
     write_parquet(decode_match_picks(tables, rows), paths["match_hero_names"], overwrite)
+    write_parquet(match_cell_anomalies(tables, rows), paths[QUARANTINE], overwrite)
 
     counts = [
         spark.read.parquet(paths[t]).select(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows"))

@@ -8,6 +8,7 @@ table has no key; a match is identified by its position (see
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from matchlens.functions.names import col
 from matchlens.sources.schemas import MATCH_HEADER, match_schema
 
 
+# A match row takes some 250 bytes as text, so files hold about 128 MB.
+ROWS_PER_FILE = 500_000
+
+
 class MatchLayoutError(ValueError):
     """The match files do not have the columns the hero list requires."""
 
@@ -38,22 +43,16 @@ def check_columns(columns: Sequence[str], hero_names: Sequence[str]) -> None:
         )
 
 
-def read_matches_parquet(spark: SparkSession, path: str, hero_names: Sequence[str] | None = None) -> DataFrame:
-    """Read match Parquet files; with ``hero_names``, check the column layout first."""
-    df = spark.read.parquet(path)
-    if hero_names is not None:
-        check_columns(df.columns, hero_names)
-    return df
-
-
-def _first_file(spark: SparkSession, path: str) -> str:
+def _first_file(spark: SparkSession, path: str | list[str]) -> str:
     files = sorted(spark.read.text(path).inputFiles())
     if not files:
         raise MatchLayoutError(f"no match files under {path}")
     return files[0]
 
 
-def read_matches_csv(spark: SparkSession, path: str, hero_names: Sequence[str], header: bool = False) -> DataFrame:
+def read_matches_csv(
+    spark: SparkSession, path: str | list[str], hero_names: Sequence[str], header: bool = False
+) -> DataFrame:
     """Read match CSV files with the declared all-text schema.
 
     Columns are named winner, cluster_id, game_mode, game_type, then the hero
@@ -77,10 +76,17 @@ def read_matches_csv(spark: SparkSession, path: str, hero_names: Sequence[str],
     )
 
 
+def files_for(rows: DataFrame) -> int:
+    """Number of files for match rows, from their count."""
+    return max(1, math.ceil(rows.count() / ROWS_PER_FILE))
+
+
 def write_matches_csv(
-    rows: DataFrame, path: str, files: int, order: str = "match_id", mode: str = "errorifexists"
+    rows: DataFrame, path: str, files: int | None = None, order: str = "match_id", mode: str = "errorifexists"
 ) -> None:
-    """Write match rows as ``files`` headerless CSV files whose path order is row order.
+    """Write match rows as headerless CSV files whose path order is row order.
+
+    Without ``files`` there is one per ``ROWS_PER_FILE`` rows.
 
     ``rows`` carries an ordering column (dropped on write). A range
     repartition puts consecutive positions into consecutive part files, so
@@ -89,6 +95,7 @@ def write_matches_csv(
     empty field.
     """
     data_cols = [c for c in rows.columns if c != order]
+    files = files or files_for(rows)
     (
         rows.repartitionByRange(files, F.col(order))
         .sortWithinPartitions(order)
