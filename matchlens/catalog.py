@@ -295,6 +295,11 @@ def most_common_lineups(spark: SparkSession, folder: str) -> DataFrame:
     return lineups.most_common_lineups(_tables(spark, folder))
 
 
+def frequent_hero_combos(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of three or more heroes fielded together by at least one team in a thousand."""
+    return lineups.frequent_hero_combos(_tables(spark, folder))
+
+
 def approx_distinct_lineups(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct lineups per region."""
     return lineups.approx_distinct_lineups(_tables(spark, folder))

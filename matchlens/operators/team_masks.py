@@ -5,9 +5,8 @@ no row is ever handled in Python one at a time, and Spark keeps partitioning,
 shuffling and aggregating the results.
 
 * ``with_team_masks`` - each team of a row becomes a bit set over hero
-  positions, stored as two longs (positions 0-63 and 64-127). Equal masks mean
-  equal lineups, so lineups and drafts group, count and estimate distinct
-  values on 16-byte keys, and ``bit_count(mask & skill_mask)`` counts a team's
+  positions, stored as one long per 64 heroes. Equal masks mean equal lineups, so
+  lineups and drafts group, count and estimate distinct values on small keys, and ``bit_count(mask & skill_mask)`` counts a team's
   carriers of a skill without exploding anything.
 * ``pair_counts`` - per partition, hero-by-hero co-occurrence counts as
   matrix products of the 0/1 team matrices: same-team and opposite-team games,
@@ -29,8 +28,6 @@ from pyspark.sql import types as T
 
 from matchlens.functions.codes import DIRE_CODE, RADIANT_CODE
 
-MAX_MASK_BITS = 128
-
 _BITS = np.arange(64, dtype=np.uint64)
 
 
@@ -47,92 +44,72 @@ def side_matrices(codes: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarr
     return rad.reshape(n, width), dire.reshape(n, width)
 
 
-def _masks(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _masks(side: np.ndarray) -> pa.ListArray:
+    """The rows of a 0/1 matrix as lists of 64-bit words."""
     n, width = side.shape
-    padded = np.zeros((n, MAX_MASK_BITS), dtype=np.uint64)
+    words = -(-width // 64)
+    padded = np.zeros((n, words * 64), dtype=np.uint64)
     padded[:, :width] = side
-    lo = (padded[:, :64] << _BITS).sum(axis=1, dtype=np.uint64).view(np.int64)
-    hi = (padded[:, 64:] << _BITS).sum(axis=1, dtype=np.uint64).view(np.int64)
-    return lo, hi
+    packed = (padded.reshape(n, words, 64) << _BITS).sum(axis=2, dtype=np.uint64).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * words), pa.array(packed.reshape(-1)))
 
 
-MASK_FIELDS = (
-    "radiant_lo",
-    "radiant_hi",
-    "radiant_size",
-    "dire_lo",
-    "dire_hi",
-    "dire_size",
-)
+MASK_FIELDS = "radiant_bits array<bigint>, radiant_size int, dire_bits array<bigint>, dire_size int"
 
 
 def with_team_masks(df: DataFrame, codes: str, width: int, keep: Sequence[str]) -> DataFrame:
     """Replace the packed ``codes`` array by per-team hero masks and team sizes.
 
-    Output: ``keep`` columns, then radiant_lo, radiant_hi, radiant_size,
-    dire_lo, dire_hi, dire_size. Bit i of a mask is the hero at position i.
+    Output: ``keep`` columns, then radiant_bits, radiant_size, dire_bits and
+    dire_size. Bit ``i % 64`` of word ``i // 64`` is the hero at position i.
     """
-    if width > MAX_MASK_BITS:
-        raise ValueError(f"{width} heroes exceed the {MAX_MASK_BITS}-bit team mask")
     src = df.select(*keep, codes)
-    keep_fields = [f for f in src.schema.fields if f.name in set(keep)]
-    schema = T.StructType(
-        keep_fields
-        + [
-            T.StructField(n, T.IntegerType() if n.endswith("size") else T.LongType(), False)
-            for n in MASK_FIELDS
-        ]
-    )
+    schema = T.StructType([src.schema[k] for k in keep] + T._parse_datatype_string(MASK_FIELDS).fields)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rad, dire = side_matrices(b.column(codes), width)
-            r_lo, r_hi = _masks(rad)
-            d_lo, d_hi = _masks(dire)
-            cols = [b.column(k) for k in keep] + [
-                pa.array(r_lo, pa.int64()),
-                pa.array(r_hi, pa.int64()),
-                pa.array(rad.sum(axis=1).astype(np.int32), pa.int32()),
-                pa.array(d_lo, pa.int64()),
-                pa.array(d_hi, pa.int64()),
-                pa.array(dire.sum(axis=1).astype(np.int32), pa.int32()),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, schema=_arrow_schema(schema, keep, b))
+            columns = [b.column(k) for k in keep]
+            for side in side_matrices(b.column(codes), width):
+                columns += [_masks(side), pa.array(side.sum(axis=1).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return src.mapInArrow(encode, schema)
 
 
-def _arrow_schema(schema: T.StructType, keep: Sequence[str], batch: pa.RecordBatch) -> pa.Schema:
-    fields = [batch.schema.field(k) for k in keep]
-    for f in schema.fields[len(keep):]:
-        fields.append(pa.field(f.name, pa.int32() if isinstance(f.dataType, T.IntegerType) else pa.int64(), False))
-    return pa.schema(fields)
-
-
-def mask_bit(lo: Column, hi: Column, position: int) -> Column:
+def mask_bit(bits: Column, position: int) -> Column:
     """1 if the hero at ``position`` is in the mask, else 0."""
-    word, bit = (lo, position) if position < 64 else (hi, position - 64)
-    return F.shiftright(word, bit).bitwiseAND(F.lit(1))
+    return F.shiftright(F.get(bits, F.lit(position // 64)), position % 64).bitwiseAND(F.lit(1))
 
 
-def mask_overlap(lo: Column, hi: Column, positions: Sequence[int]) -> Column:
+def mask_overlap(bits: Column, positions: Sequence[int]) -> Column:
     """Number of the given hero positions present in the mask (``bit_count`` of the AND)."""
-    lo_bits = sum(1 << p for p in positions if p < 64)
-    hi_bits = sum(1 << (p - 64) for p in positions if p >= 64)
-    lo_lit = F.lit(_signed(lo_bits)).cast("bigint")
-    hi_lit = F.lit(_signed(hi_bits)).cast("bigint")
-    return (F.bit_count(lo.bitwiseAND(lo_lit)) + F.bit_count(hi.bitwiseAND(hi_lit))).cast("int")
+    wanted: dict[int, int] = {}
+    for p in positions:
+        wanted[p // 64] = wanted.get(p // 64, 0) | 1 << (p % 64)
+    total = F.lit(0)
+    for word, mask in wanted.items():
+        total = total + F.bit_count(F.get(bits, F.lit(word)).bitwiseAND(F.lit(_signed(mask)).cast("bigint")))
+    return total.cast("int")
 
 
 def _signed(v: int) -> int:
     return v - (1 << 64) if v >= (1 << 63) else v
 
 
-def mask_names(lo: Column, hi: Column, labels: Sequence[str], sep: str = ",") -> Column:
+def in_label_order(labels: Sequence[str]) -> list[int]:
+    """Positions of the labels in ascending binary string order."""
+    return sorted(range(len(labels)), key=lambda i: labels[i].encode("utf-8"))
+
+
+def mask_names(bits: Column, labels: Sequence[str], sep: str = ",") -> Column:
     """The labels of the set bits, in ascending binary label order, joined by ``sep``."""
-    order = sorted(range(len(labels)), key=lambda i: labels[i].encode("utf-8"))
-    parts = [F.when(mask_bit(lo, hi, i) == 1, F.lit(labels[i])) for i in order]
-    return F.concat_ws(sep, *parts)
+    return F.concat_ws(sep, *[F.when(mask_bit(bits, i) == 1, F.lit(labels[i])) for i in in_label_order(labels)])
+
+
+def mask_ranks(bits: Column, labels: Sequence[str]) -> Column:
+    """The set bits as an ascending array of their labels' ranks in binary order."""
+    ranks = [F.when(mask_bit(bits, i) == 1, F.lit(rank)) for rank, i in enumerate(in_label_order(labels))]
+    return F.array_compact(F.array(*ranks))
 
 
 PAIR_FIELDS = ("a", "b", "same_games", "same_wins", "cross_games", "cross_wins")

@@ -35,9 +35,10 @@ def checked_broadcast(df: DataFrame, what: str, limit: int = MAX_DIMENSION_ROWS)
     return F.broadcast(df) if n <= limit else df
 
 
-def _repeated(df: DataFrame, key: str, what: str) -> list:
+def _repeated(df: DataFrame, key: str) -> list:
+    """The first repeated keys, for a message."""
     dup = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).select(key)
-    return [r[0] for r in bounded_collect(dup, what, 20)]
+    return [r[0] for r in dup.orderBy(key).limit(20).collect()]
 
 
 # Lookups up to this many entries are inlined into the plan as literal maps.
@@ -47,8 +48,8 @@ MAX_INLINE_LOOKUP = 2_000
 def checked_lookup(df: DataFrame, key: str, what: str, limit: int = MAX_DIMENSION_ROWS) -> DataFrame:
     """A lookup table that is unique on ``key``, broadcast when its size allows.
 
-    One small job counts the rows and distinct keys: repeated keys would
-    multiply fact rows in every join, so they are an error; the row count
+    One small job counts the rows and distinct keys: null keys match nothing and
+    repeated keys would multiply fact rows in every join, so they are an error; the row count
     decides between a broadcast and an ordinary shuffled join.
     """
     stats = df.agg(
@@ -56,8 +57,10 @@ def checked_lookup(df: DataFrame, key: str, what: str, limit: int = MAX_DIMENSIO
         F.count(key).alias("keys"),
         F.count_distinct(key).alias("distinct_keys"),
     ).first()
+    if stats["rows"] != stats["keys"]:
+        raise DimensionError(f"{what}: a record has no {key}")
     if stats["keys"] != stats["distinct_keys"]:
-        raise DimensionError(f"{what}: repeated {key} {_repeated(df, key, what)}")
+        raise DimensionError(f"{what}: repeated {key} {_repeated(df, key)}")
     return F.broadcast(df) if stats["rows"] <= limit else df
 
 
