@@ -18,7 +18,7 @@ from matchlens.operators.reshape import pack_columns
 from matchlens.plans import curation, drafting, graph, insights, jobs, lineups, quality, reports, summaries, win_model
 from matchlens.plans.validation import dimension_problems
 from matchlens.sources.storage import scratch_location
-from matchlens.plans.outcomes import match_outcomes, raw_pick_cube
+from matchlens.plans.outcomes import match_outcomes, pick_counts, raw_pick_cube
 from matchlens.plans.tables import GameTables
 
 
@@ -40,17 +40,17 @@ def _region_matches(t: GameTables) -> DataFrame:
 
 def most_picked_heroes(spark: SparkSession, folder: str) -> DataFrame:
     """Ten most-picked heroes over all match rows; ties to the lower name."""
-    return insights.most_picked_heroes(raw_pick_cube(_tables(spark, folder)))
+    return insights.most_picked_heroes(pick_counts(_tables(spark, folder)))
 
 
 def most_picked_heroes_radiant(spark: SparkSession, folder: str) -> DataFrame:
     """Ten heroes most picked by the radiant team."""
-    return insights.most_picked_heroes(raw_pick_cube(_tables(spark, folder)), team="radiant")
+    return insights.most_picked_heroes(pick_counts(_tables(spark, folder)), team="radiant")
 
 
 def most_picked_heroes_dire(spark: SparkSession, folder: str) -> DataFrame:
     """Ten heroes most picked by the dire team."""
-    return insights.most_picked_heroes(raw_pick_cube(_tables(spark, folder)), team="dire")
+    return insights.most_picked_heroes(pick_counts(_tables(spark, folder)), team="dire")
 
 
 def heroes_in_most_wins(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,9 @@ def _skill_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_picked_skills(spark: SparkSession, folder: str) -> DataFrame:
     """Five skill tags picked most often (each pick counts once per tag of its hero)."""
-    return insights.most_picked_skills(_skill_totals(spark, folder))
+    t = _tables(spark, folder)
+    t.skill_vocabulary  # checks tag clashes before planning
+    return insights.most_picked_skills(insights.skill_pick_counts(pick_counts(t), t.hero_skills()))
 
 
 def skills_in_most_wins(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,13 +224,13 @@ def hero_win_rates_by_lobby(spark: SparkSession, folder: str) -> DataFrame:
 def least_picked_heroes(spark: SparkSession, folder: str) -> DataFrame:
     """Ten least-picked heroes, never-picked heroes included."""
     t = _tables(spark, folder)
-    return summaries.least_picked_heroes(t, raw_pick_cube(t))
+    return summaries.least_picked_heroes(t, pick_counts(t))
 
 
 def top_hero_per_skill(spark: SparkSession, folder: str) -> DataFrame:
     """For each skill tag, its most-picked carrier hero(es), ties kept."""
     t = _tables(spark, folder)
-    return summaries.top_hero_per_skill(raw_pick_cube(t), t.hero_skills())
+    return summaries.top_hero_per_skill(pick_counts(t), t.hero_skills())
 
 
 def skill_win_rates_by_region(spark: SparkSession, folder: str) -> DataFrame:

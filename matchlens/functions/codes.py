@@ -36,22 +36,6 @@ def decode_winner(code: Column | str) -> Column:
     return F.coalesce(decode_team(code), F.lit(DRAW))
 
 
-def team_sign(code: Column | str) -> Column:
-    """+1 for a radiant cell, -1 for a dire cell, 0 otherwise (as int)."""
-    code = as_column(code)
-    return (
-        F.when(code == F.lit(RADIANT_CODE), F.lit(1))
-        .when(code == F.lit(DIRE_CODE), F.lit(-1))
-        .otherwise(F.lit(0))
-    )
-
-
-def is_pick(code: Column | str) -> Column:
-    """True when a hero cell holds exactly '1' or '-1'; NULL cells give False."""
-    code = as_column(code)
-    return F.coalesce(code.isin(RADIANT_CODE, DIRE_CODE), F.lit(False))
-
-
 def parse_base10(text: Column | str) -> Column:
     """Read text as an optionally signed base-10 integer after trimming white space.
 

@@ -133,6 +133,12 @@ def pick_cube(picks: DataFrame) -> DataFrame:
     )
 
 
+def pick_counts(tables: GameTables) -> DataFrame:
+    """Picks by (hero, team) over all match rows; reads nothing but the hero columns."""
+    picks = decode_signed_cells(tables.checked_matches(), tables.hero_names, [])
+    return picks.groupBy("hero", "team").agg(F.count(F.lit(1)).alias("n"))
+
+
 def raw_pick_cube(tables: GameTables) -> DataFrame:
     """``pick_cube`` computed from the raw match rows in one scan."""
     return pick_cube(outcome_picks(tables))

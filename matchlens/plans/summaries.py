@@ -10,7 +10,7 @@ already-reduced groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.codes import DIRE, DRAW, RADIANT, win_rate
@@ -92,8 +92,8 @@ def matches_per_cluster(mcube: DataFrame) -> DataFrame:
         F.first("region", ignorenulls=True).alias("region"),
         F.sum("n").cast("bigint").alias("matches"),
     )
-    # One row per distinct cluster text: small enough to total in one window.
-    total = F.sum("matches").over(Window.partitionBy())
+    # Cluster text is free input, so the total is a subquery and not a window over all of it.
+    total = per.agg(F.sum("matches")).scalar()
     return per.select(
         F.col("cluster_text").alias("cluster_id"),
         "cluster_key",
