@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner as _decode_winner
 from matchlens.operators.reshape import decode_packed, explode_keep_parent, vocabulary
-from matchlens.operators.reshape import pack_columns
 from matchlens.plans import curation, drafting, graph, insights, jobs, lineups, quality, reports, summaries, win_model
 from matchlens.plans.validation import dimension_problems
 from matchlens.sources.storage import scratch_location
@@ -422,26 +421,15 @@ def hero_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def draft_pick_recommendation(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-pick suggestions for held-out drafts (match_id a multiple of 5).
+    """The five best available heroes for the side to pick in every unfinished draft.
 
-    The win model and pair tables are learned from the other matches; each
-    held-out match with a lobby gives a radiant draft with one hero withheld,
-    and the five best available heroes are suggested for it.
+    The win model and the pair tables are learned from all matches with a lobby.
     """
     t = _tables(spark, folder)
-    rows = curation.match_rows(t)
-    train_rows = rows.where(F.col("match_id") % win_model.HOLD_OUT_MODULUS != 0)
-    model = win_model.fit(win_model.decided(win_model.feature_rows(t, train_rows)))
-    synergy, matchup = drafting.pair_tables(lineups.hero_pairs(t, train_rows), len(t.hero_names))
-    held_out = match_outcomes(t, matches=rows, keep=("match_id",)).where(
-        F.col("has_details") & (F.col("match_id") % win_model.HOLD_OUT_MODULUS == 0)
-    )
-    packed = held_out.select("match_id", pack_columns(t.hero_names).alias("__codes"))
-    drafts = drafting.withheld_pick_drafts(packed, "__codes", len(t.hero_names))
-    recs = drafting.recommend_next_pick(drafts, t.hero_names, model.coefficients.toArray(), synergy, matchup)
-    names = F.array(*[F.lit(n) for n in t.hero_names])
-    withheld = drafts.select("draft_id", F.get(names, F.col("withheld")).alias("withheld"))
-    return recs.join(withheld, "draft_id")
+    model = win_model.fit(win_model.decided(win_model.feature_rows(t)))
+    synergy, matchup = drafting.pair_tables(lineups.hero_pairs(t), len(t.hero_names))
+    drafts = drafting.open_drafts(spark.read.parquet(f"{folder}/drafts.parquet"), t.hero_names)
+    return drafting.recommend_next_pick(drafts, t.hero_names, model.coefficients.toArray(), synergy, matchup)
 
 
 def sampled_hero_win_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,10 +20,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlens.functions.codes import RADIANT
 from matchlens.sources.dimensions import bounded_collect
 
 EMBEDDING_RANK = 8
@@ -102,6 +103,7 @@ def recommend_next_pick(
     (positive favours radiant). Output: draft_id, side, rank, hero, score.
     """
     width = len(hero_names)
+    k = min(k, width)
     names = np.array(hero_names, dtype=object)
     out = pa.schema(
         [("draft_id", pa.int64()), ("side", pa.string()), ("rank", pa.int32()), ("hero", pa.string()), ("score", pa.float64())]
@@ -151,53 +153,21 @@ def recommend_next_pick(
     return drafts.select("draft_id", "side", "own", "enemy").mapInArrow(score, schema)
 
 
-def withheld_pick_drafts(df: DataFrame, codes: str, width: int) -> DataFrame:
-    """Partial drafts made from complete matches, for recommending and checking picks.
+def open_drafts(drafts: DataFrame, hero_names: list[str]) -> DataFrame:
+    """Drafts given as hero names per team, as positions of the side to pick and of the other.
 
-    For each row (``match_id`` and packed ``codes``) with at least one
-    radiant pick: own = the radiant heroes except the one at the highest
-    position, which is withheld; enemy = all dire heroes. Output: draft_id,
-    side ('radiant'), own, enemy (array<int> positions), withheld (int).
+    Null lists count as empty; nulls, repeats and names that no hero has are left out.
     """
-    from matchlens.operators.team_masks import side_matrices
-
-    out = pa.schema(
-        [
-            ("draft_id", pa.int64()),
-            ("side", pa.string()),
-            ("own", pa.list_(pa.int32())),
-            ("enemy", pa.list_(pa.int32())),
-            ("withheld", pa.int32()),
-        ]
-    )
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            rad, dire = side_matrices(b.column(codes), width)
-            has = rad.any(axis=1)
-            ids = b.column("match_id").to_numpy(zero_copy_only=False)[has]
-            rad, dire = rad[has], dire[has]
-            last = width - 1 - np.argmax(rad[:, ::-1], axis=1)
-            own = rad.copy()
-            own[np.arange(len(own)), last] = False
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids, pa.int64()),
-                    pa.array(["radiant"] * len(ids), pa.string()),
-                    pa.array([np.flatnonzero(r).astype(np.int32) for r in own], pa.list_(pa.int32())),
-                    pa.array([np.flatnonzero(r).astype(np.int32) for r in dire], pa.list_(pa.int32())),
-                    pa.array(last.astype(np.int32), pa.int32()),
-                ],
-                schema=out,
-            )
-
-    schema = T.StructType(
-        [
-            T.StructField("draft_id", T.LongType()),
-            T.StructField("side", T.StringType()),
-            T.StructField("own", T.ArrayType(T.IntegerType())),
-            T.StructField("enemy", T.ArrayType(T.IntegerType())),
-            T.StructField("withheld", T.IntegerType()),
-        ]
+    known = F.array(*[F.lit(n) for n in hero_names]).cast("array<string>")
+
+    def positions(team: str) -> Column:
+        chosen = F.coalesce(F.array_intersect(team, known), F.array().cast("array<string>"))
+        return F.transform(chosen, lambda h: (F.array_position(known, h) - 1).cast("int"))
+
+    radiant_picks = F.col("side") == F.lit(RADIANT)
+    return drafts.select(
+        "draft_id",
+        "side",
+        F.when(radiant_picks, positions("radiant")).otherwise(positions("dire")).alias("own"),
+        F.when(radiant_picks, positions("dire")).otherwise(positions("radiant")).alias("enemy"),
     )
-    return df.select("match_id", codes).mapInArrow(build, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from matchlens import catalog
@@ -88,3 +89,14 @@ def test_draft_recommendations_are_available_heroes(spark, small_folder):
     assert recs.where(F.col("rank") > drafting.RECOMMENDATIONS).count() == 0
     per = recs.groupBy("draft_id").agg(F.count_distinct("hero").alias("n"), F.count(F.lit(1)).alias("m"))
     assert per.where(F.col("n") != F.col("m")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["small_folder", "odd_folder"])
+def test_every_draft_gets_suggestions_not_yet_chosen(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    chosen = {r["draft_id"]: {*(r["radiant"] or []), *(r["dire"] or [])} for r in spark.read.parquet(f"{folder}/drafts.parquet").collect()}
+    suggested = {}
+    for r in catalog.draft_pick_recommendation(spark, folder).collect():
+        suggested.setdefault(r["draft_id"], set()).add(r["hero"])
+    assert suggested.keys() == chosen.keys()
+    assert all(len(heroes) == drafting.RECOMMENDATIONS and not heroes & chosen[d] for d, heroes in suggested.items())
