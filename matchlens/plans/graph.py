@@ -63,5 +63,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, d: float = DAMPING, tol: float
         )
         ranks = nxt
         if change is not None and change < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {MAX_ITERATIONS} steps")
