@@ -8,7 +8,7 @@ are small enough to travel with every task.
 
 Odd input: null texts and texts without a letter are ``und`` with score 0; rows
 without a label are not learnt from; with a single known language every text with
-letters gets it. Repeated rows get equal answers, an empty table gives an
+letters gets it, and with none every text is ``und``. Repeated rows get equal answers, an empty table gives an
 empty result, and columns other than the key and the text are ignored.
 """
 
@@ -64,7 +64,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and a score from 0 to 1: the product of both steps' shares."""
-        if not regex.search(r"\p{L}", text):
+        if not self.families or not regex.search(r"\p{L}", text):
             return "und", 0.0
         x = np.append(gram_profile(text, SIZE_BITS), np.float32(1))
         family, share = _best(self.families, self.family_weights, x)
@@ -86,7 +86,7 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled texts to learn from")
+        return LanguageModel([], np.empty((0, 0), np.float32), {})
     each = max(1, sample_rows // len(counts))
     share = F.lit(0.0)
     for lang, n in counts.items():

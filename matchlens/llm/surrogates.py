@@ -13,7 +13,8 @@ another format or case, and two entities never share one:
 
 Names keep their title, so their gender, and their script. Odd input: null texts
 stay null, texts without entities stay unchanged, repeated rows are replaced
-alike, an empty table stays empty. Columns other than the text are untouched.
+alike, an empty table stays empty. Columns other than the text are untouched,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -187,13 +188,13 @@ def replace(docs: DataFrame, key: str, text: str = "text", count: str | None = N
         lambda x: F.struct(x["entity"], x["kind"], surrogate(x["value"], x["kind"], key, longer).alias("new")),
         lambda x: _formatted(x["entity"], x["kind"], x["new"]),
     )
-    names = docs.columns
-    found = docs.withColumn("_found", _found(text))
-    new = F.col("_found")
+    found = docs.select(F.struct("*").alias("row"), _found(text).alias("found"))
+    new, old = F.col("found"), F.col("row").getField(text)
     for step in steps:
         new = F.transform(new, step)
-    pieces = F.zip_with(F.split(text, ENTITY, -1), new, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    replaced = found.withColumn(text, F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(F.col(text)))
+    pieces = F.zip_with(F.split(old, ENTITY, -1), new, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    replaced = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(old)
+    columns = [(replaced if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns]
     if count:
-        return replaced.withColumn(count, F.greatest(F.size("_found"), F.lit(0)).cast("long")).select(*names, count)
-    return replaced.select(*names)
+        columns.append(F.greatest(F.size("found"), F.lit(0)).cast("long").alias(count))
+    return found.select(columns)

@@ -8,8 +8,9 @@ their scores become probabilities by isotonic regression on labelled rows that
 the trees have not seen.
 
 Odd input: null and empty texts have all rates 0 and get the score of such texts;
-labels of 0 and 1 only are learnt from; repeated rows score alike; an empty table
-gives an empty result. Other columns are ignored.
+labels of 0 and 1 only are learnt from, and where one of them is missing every text
+gets the share of toxic labels; repeated rows score alike; an empty table gives an
+empty result. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -133,9 +134,9 @@ def features(docs: DataFrame, insults: frozenset[str]) -> DataFrame:
 
 @dataclass
 class ToxicityModel:
-    """Fitted trees, and the steps that turn their scores into probabilities."""
+    """Fitted trees, and the steps that turn their scores into probabilities. Without trees the first probability holds for all."""
 
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | None
     raw: np.ndarray
     probability: np.ndarray
 
@@ -148,6 +149,9 @@ def fit(measured: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3)
     """
     folded = measured.join(_usable(labels), "doc_id").withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit("folds")), F.lit(5)))
     vectors = durable(folded).select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("toxic"), "_fold")
+    share, kinds = vectors.agg(F.coalesce(F.avg("toxic"), F.lit(0.0)), F.count_distinct(F.when(F.col("_fold") > 0, F.col("toxic")))).first()
+    if kinds < 2:
+        return ToxicityModel(None, np.array([0.0]), np.array([share]))
     model = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, seed=1, maxBins=64).fit(vectors.where("_fold > 0"))
     held = model.transform(vectors.where("_fold = 0")).select(vector_to_array("probability")[1].alias("raw"), "toxic")
     if held.groupBy("toxic").count().where(F.col("count") >= LEAST_CALIBRATED).count() < 2:
@@ -162,6 +166,8 @@ def predict(measured: DataFrame, model: ToxicityModel) -> DataFrame:
     Between calibration steps the score is interpolated; the trees' own score has a
     small share, so that texts on one step keep their order.
     """
+    if model.trees is None:
+        return measured.select("doc_id", F.lit(float(model.probability[0])).alias("score"))
     vectors = measured.select("doc_id", array_to_vector("features").alias("features"))
     raw = model.trees.transform(vectors).select("doc_id", vector_to_array("probability")[1].alias("raw"))
     level = F.lit(float(model.probability[0]))
