@@ -8,26 +8,20 @@ otherwise. The model is logistic regression fitted by Spark MLlib with
 
 (``elasticNetParam = 0``, ``standardization = False``), which has a unique
 optimum. Training is distributed (L-BFGS over ``treeAggregate``); features
-are built per Arrow batch from the packed hero cells, never per row in
-Python. The fitted weights are small (one per hero) and are saved as a
-Parquet table that scoring jobs load.
+are plain column expressions, so filters on matches apply before them. The
+fitted weights are small (one per hero) and are saved as a Parquet table that
+scoring jobs load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from matchlens.functions.codes import DIRE, RADIANT
-from matchlens.operators.team_masks import side_matrices
+from matchlens.functions.codes import DIRE, DIRE_CODE, RADIANT, RADIANT_CODE
 from matchlens.operators.reshape import pack_columns
 from matchlens.plans.outcomes import match_outcomes
 from matchlens.plans.tables import GameTables
@@ -37,33 +31,18 @@ INTERCEPT = "(intercept)"
 HOLD_OUT_MODULUS = 5
 
 
-def _signed_features(df: DataFrame, codes: str, width: int, keep: list[str]) -> DataFrame:
-    """Replace packed hero cells by an array<double> of +1 / -1 / 0 per hero."""
-    src = df.select(*keep, codes)
-    keep_fields = [f for f in src.schema.fields if f.name in set(keep)]
-    schema = T.StructType(keep_fields + [T.StructField("x", T.ArrayType(T.DoubleType(), False), False)])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            rad, dire = side_matrices(b.column(codes), width)
-            x = rad.astype(np.float64) - dire.astype(np.float64)
-            offsets = pa.array(np.arange(0, (len(x) + 1) * width, width, dtype=np.int32))
-            arr = pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [arr], names=[*keep, "x"])
-
-    return src.mapInArrow(encode, schema)
+def _sign(cell: Column) -> Column:
+    return F.when(cell == RADIANT_CODE, 1.0).when(cell == DIRE_CODE, -1.0).otherwise(0.0)
 
 
 def feature_rows(tables: GameTables, rows: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Matches with a lobby: ``keep`` columns, winner, label (radiant won) and ``features``."""
     o = match_outcomes(tables, matches=rows, keep=keep).where(F.col("has_details"))
-    o = o.select(*keep, "winner", pack_columns(tables.hero_names).alias("__codes"))
-    feats = _signed_features(o, "__codes", len(tables.hero_names), [*keep, "winner"])
-    return feats.select(
+    return o.select(
         *keep,
         "winner",
         (F.col("winner") == F.lit(RADIANT)).cast("double").alias("label"),
-        array_to_vector("x").alias("features"),
+        array_to_vector(F.transform(pack_columns(tables.hero_names), _sign)).alias("features"),
     )
 
 
