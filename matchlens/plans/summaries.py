@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import DIRE, DRAW, RADIANT, win_rate
 from matchlens.operators.ranking import top_k, top_k_per_group
+from matchlens.plans.curation import match_rows
 from matchlens.plans.outcomes import match_outcomes, with_team_sizes
 from matchlens.plans.tables import GameTables
 
@@ -226,14 +227,16 @@ SAMPLE_SEED = 20240101
 def sampled_hero_win_rates(tables: GameTables, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Hero win rates over a Bernoulli sample of match rows.
 
-    Sampling happens on the match rows before anything is decoded, so the
-    cost shrinks with ``fraction``. Besides the sampled picks, wins and win
+    A match is chosen by a hash of its id and ``seed``, so the sample is the same
+    however the table is partitioned. Matches are chosen before their hero cells
+    are decoded. Besides the sampled picks, wins and win
     rate, each hero gets a 95% Wilson score interval for its true win rate
     and the sampling fraction used.
     """
     from matchlens.plans.outcomes import outcome_picks, pick_cube
 
-    sample = tables.checked_matches().sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64("match_id", F.lit(seed)), F.lit(1 << 30))
+    sample = match_rows(tables).where(draw < F.lit(fraction * (1 << 30)))
     cube = pick_cube(outcome_picks(tables, match_outcomes(tables, matches=sample)))
     rates = _rates(cube.where(F.col("has_details")), ["hero"])
     z = 1.959963984540054

@@ -33,6 +33,17 @@ def test_pagerank_matches_dense_power_iteration(spark, small_folder):
         assert abs(got[name] - s[i]) / s[i] < 1e-6
 
 
+def test_sample_does_not_depend_on_partitions(spark, small_folder):
+    read = lambda: sorted(map(tuple, summaries.sampled_hero_win_rates(GameTables.from_parquet(spark, small_folder), fraction=0.3).collect()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = read()
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        assert read() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_sampling_everything_equals_exact_rates(spark, small_folder):
     t = GameTables.from_parquet(spark, small_folder)
     full = summaries.sampled_hero_win_rates(t, fraction=1.0)
