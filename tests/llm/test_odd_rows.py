@@ -73,9 +73,10 @@ def test_operators_return_every_row(name, odd, empty, labels):
     assert OPERATORS[name](empty, labels.limit(0)).count() == 0
 
 
-def test_text_scores_join_rows_that_share_a_key(odd, empty):
+def test_text_scores_keep_every_row_apart(odd, empty):
     scored = language_model.score(odd, F.col("doc_id") % 2 == 0)
-    assert sorted(r["doc_id"] for r in scored.collect()) == [1, 2, 3, 4, 5, 6, 7]
+    expected = [(r["doc_id"] or 0, len((r["text"] or "").split()) + 1) for r in odd.collect()]
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in scored.collect()) == sorted(expected)
     assert language_model.score(empty, F.lit(True)).count() == 0
 
 
