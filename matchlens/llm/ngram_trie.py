@@ -1,11 +1,12 @@
-"""A compact two-level trie of n-grams: words, and the words before them.
-
-The second level is one rising sequence of (word, predecessor) numbers in
-Elias-Fano form: low bits as they are, high bits as a count per bucket in unary.
-Because a word's predecessors follow each other, a search looks only at the
-successor within the range of that word. Every pair has a smoothed probability,
-quantised to 16 bits. The levels are memory-mapped from an unnamed temporary file,
-so the system may page them out, and nothing is left when the trie goes.
+"""A compact trie of word pairs: words, and below each word the words seen before it.
+
+The first level holds a word's own value and a pointer to its first child. The
+pointers never fall, so they are kept in Elias-Fano form: low bits as they are, high
+bits as a count per bucket in unary. The second level holds the children of all
+words one after another, sorted within each word, and a search looks only at the
+range of its word. Every pair has a smoothed probability, quantised to 16 bits. The
+levels are memory-mapped from an unnamed temporary file, so the system may page them
+out, and nothing is left when the trie goes.
 """
 
 from __future__ import annotations
@@ -27,50 +28,52 @@ def _mapped(values: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """A sorted sequence of distinct numbers that can be searched in compressed form."""
+    """Numbers that never fall, in compressed form."""
 
     def __init__(self, values: np.ndarray):
-        self.size = len(values)
-        top = int(values[-1]) if self.size else 0
-        self.low_bits = max(0, (top // max(1, self.size)).bit_length() - 1)
+        values = values.astype(np.uint64)
+        top, self.size = int(values[-1]), len(values)
+        self.low_bits = max(0, (top // self.size).bit_length() - 1)
         low = values & np.uint64((1 << self.low_bits) - 1)
         self._low = _mapped(low.astype(np.uint32 if self.low_bits <= 32 else np.uint64))
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
-        unary = np.zeros(self.size + (int(high[-1]) if self.size else 0) + 1, bool)
+        unary = np.zeros(self.size + int(high[-1]) + 1, bool)
         unary[high + np.arange(self.size)] = True
         self._unary, self._length = _mapped(np.packbits(unary)), len(unary)
 
-    def find(self, queries: np.ndarray) -> np.ndarray:
-        """The place of each query in the sequence, or -1."""
-        if not self.size:
-            return np.full(len(queries), -1)
-        ends = np.flatnonzero(np.unpackbits(self._unary, count=self._length) == 0)
-        starts = np.r_[0, ends - np.arange(len(ends)), self.size]  # pointers of the buckets, rising
-        bucket = np.minimum((queries >> np.uint64(self.low_bits)).astype(np.int64), len(starts) - 2)
-        low = (queries & np.uint64((1 << self.low_bits) - 1)).astype(self._low.dtype)
-        at, end = starts[bucket], starts[bucket + 1]
-        last = end.copy()
-        while (open_ := at < end).any():
-            middle = (at + end) // 2
-            less = open_ & (self._low[np.minimum(middle, self.size - 1)] < low)
-            at, end = np.where(less, middle + 1, at), np.where(open_ & ~less, middle, end)
-        same = (at < last) & (self._low[np.minimum(at, self.size - 1)] == low)
-        same &= (queries >> np.uint64(self.low_bits)).astype(np.int64) == bucket
-        return np.where(same, at, -1)
+    def values(self) -> np.ndarray:
+        """All numbers, in order."""
+        high = np.flatnonzero(np.unpackbits(self._unary, count=self._length)) - np.arange(self.size)
+        return (high << self.low_bits) | self._low.astype(np.int64)
 
 
 class Trie:
-    """Log values of word pairs; ``keys`` are word ranks and predecessors in one number, sorted."""
+    """Log values of word pairs, and of single words for pairs that are not held.
+
+    ``keys`` are a word's rank and its predecessor in one number, sorted; ``words`` has a value for every rank.
+    """
 
-    def __init__(self, keys: np.ndarray, logs: np.ndarray):
-        self._pairs = EliasFano(keys)
+    def __init__(self, words: np.ndarray, keys: np.ndarray, logs: np.ndarray):
+        self._words = _mapped(words)
+        children = np.bincount((keys >> np.uint64(PREDECESSOR_BITS)).astype(np.int64), minlength=len(words))
+        self._pointers = EliasFano(np.r_[0, np.cumsum(children)])
+        self._children = _mapped(keys.astype(np.uint32))
         self._least = float(logs.min(initial=0))
         self._step = max(1e-9, (float(logs.max(initial=0)) - self._least) / 65535)
         self._codes = _mapped(np.rint((logs - self._least) / self._step).astype(np.uint16))
 
-    def lookup(self, keys: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-        """The value of each pair, or the one given for pairs that the trie does not hold."""
-        at = self._pairs.find(keys)
-        if not self._pairs.size:
-            return otherwise
-        return np.where(at >= 0, self._least + self._step * self._codes[np.maximum(at, 0)], otherwise)
+    def lookup(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The value of each word after the one before it."""
+        found, pointers = self._words[words], self._pointers.values()
+        at, end = pointers[words], pointers[words + 1]
+        last, open_ = end.copy(), np.flatnonzero(at < end)
+        while len(open_):
+            first, stop, wanted = at[open_], end[open_], before[open_]
+            middle = (first + stop) // 2
+            less = self._children[middle] < wanted
+            at[open_], end[open_] = first, stop = np.where(less, middle + 1, first), np.where(less, stop, middle)
+            open_ = open_[first < stop]
+        held = np.flatnonzero(at < last)
+        held = held[self._children[at[held]] == before[held]]
+        found[held] = self._least + self._step * self._codes[at[held]]
+        return found
