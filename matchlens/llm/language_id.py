@@ -1,9 +1,9 @@
 """Language identification in two steps: the family, then the language within it.
 
-Texts become profiles of hashed letter runs. Linear support vector machines,
-one against the rest, first tell language families apart, then the languages of
-each family, where close relatives are compared only with each other. The
-machines are fitted on a bounded sample of labelled texts, each read whole, and
+Texts become profiles of hashed letter runs. Linear support vector machines first
+tell language families apart, one against the rest. Within a family there is one
+machine for each pair of languages, so close relatives are compared only with each
+other, and the language that wins most of its pairs is taken. The machines are fitted on a bounded sample of labelled texts, each read whole, and
 are small enough to travel with every task.
 
 Odd input: null texts and texts without a letter are ``und`` with score 0; rows
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ def fit_machines(x: np.ndarray, labels: np.ndarray, names: list[str], cost: floa
 
 @dataclass
 class LanguageModel:
-    """Machines of the families, and of the languages in each family."""
+    """Machines of the families, and of the pairs of languages in each family."""
 
     families: list[str]
     family_weights: np.ndarray
@@ -68,7 +69,7 @@ class LanguageModel:
             return "und", 0.0
         x = np.append(gram_profile(text, SIZE_BITS), np.float32(1))
         family, share = _best(self.families, self.family_weights, x)
-        language, within = _best(*self.languages[family], x)
+        language, within = _winner(*self.languages[family], x)
         return language, share * within
 
 
@@ -78,6 +79,15 @@ def _best(names: list[str], weights: np.ndarray, x: np.ndarray) -> tuple[str, fl
     return names[int(margins.argmax())], float(1 / shares.sum())
 
 
+def _winner(names: list[str], weights: np.ndarray, x: np.ndarray) -> tuple[str, float]:
+    """The name that wins most of its pairs, among equals the one with the largest sum of margins."""
+    (one, other), margins = np.triu_indices(len(names), 1), x @ weights
+    sums = np.bincount(one, margins, len(names)) - np.bincount(other, margins, len(names))
+    wins = np.bincount(np.where(margins >= 0, one, other), minlength=len(names))
+    best = max(range(len(names)), key=lambda i: (wins[i], sums[i]))
+    return names[best], float(1 / np.exp(3 * (sums - sums[best])).sum())
+
+
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from at most ``sample_rows`` of the rows of (doc_id, text, lang), an equal part of each language.
 
@@ -106,9 +116,9 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     families = sorted(set(family))
     within = {}
     for f in families:
-        own = family == f
-        names = sorted(set(langs[own]))
-        within[f] = (names, fit_machines(x[own], langs[own], names))
+        names = sorted(set(langs[family == f]))
+        pairs = [(a, np.isin(langs, (a, b))) for a, b in combinations(names, 2)]
+        within[f] = (names, np.hstack([np.empty((x.shape[1] + 1, 0), np.float32), *(fit_machines(x[own], langs[own], [a]) for a, own in pairs)]))
     return LanguageModel(families, fit_machines(x, family, families), within)
 
 
