@@ -29,6 +29,10 @@ IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 PHONE = (
     r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
     r"|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w.-])(?:\d{3}[.-])?\d{3}-\d{4}(?![\d-])"
+    # Ten digits in groups or in one; one group is no number of seconds, amount, path or round figure.
+    r"|(?<![\w.,-])[2-9]\d{2}[. ]\d{3}[. ]\d{4}(?!\w|[.,-]\d)|(?<![\w.,$€£/=#-])[2-9]\d{9}(?<!0{6})(?!\w|[.,-]\d)"
+    # National numbers with a leading zero: an area code of three digits or more, or pairs of digits.
+    r"|(?<![\w.,-])0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,5}(?!\w|[.,-]\d)|(?<![\w.,-])0[1-9](?:[ .-]\d{2}){4}(?!\w|[ .,-]\d)"
 )
 ID_NUMBER = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\d)"
