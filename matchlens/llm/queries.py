@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import language_id, language_model, mixing, packing, quality_ledger, shards, surrogates, toxicity
+from matchlens.llm import language_id, language_model, lexical_search, mixing, packing, quality_ledger, shards, surrogates, toxicity, warc, whitening
+from matchlens.llm.durable import shared_folder
 from matchlens.llm.near_texts import near_duplicates
 from matchlens.llm.near_vectors import near_vectors
 
@@ -83,3 +84,24 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every text under a model learnt from the documents outside the held-out fold."""
     scored = language_model.score(_documents(spark, folder), _fold(7) != 2)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back: what each record holds, or which one it repeats."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    archives = warc.write_archives(pages, warc.new_folder(shared_folder(spark)))
+    records = warc.read_archives(archives, payloads=False)
+    key, response = warc.page_key(F.col("record_id")).alias("page_id"), warc.page_key(F.col("refers_to")).alias("refers_to")
+    return records.select(key, "payload_bytes", "payload_digest", "record_type", response, "url", "offset", "problem")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every vector on the four widest components of all, scaled to unit variance."""
+    white = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=4)
+    exact = white.withColumnRenamed("deviation", "exact_deviation").withColumn("deviation", F.col("exact_deviation").try_cast("long"))
+    return exact.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error", "exact_deviation")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
