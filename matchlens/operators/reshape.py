@@ -7,6 +7,8 @@
 * ``pack_columns`` - gather named columns into one array in a given order.
 * ``decode_signed_cells`` - turn signed indicator columns into long rows
   (label, team) for the cells that hold a team code.
+* ``marked_cells`` / ``decode_marked_cells`` - the same in two steps, for when the
+  cells without a team code are wanted too.
 * ``decode_packed`` - expand a packed code array into one row per position.
 
 All of them stay inside the JVM (no Python per row) so that Catalyst can fuse
@@ -89,6 +91,22 @@ def decode_signed_cells(
     )
 
 
+def marked_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, position and value of every named cell other than exactly '0', NULL included."""
+    cells = df.select(*[col(c) for c in keep], F.posexplode(pack_columns(names)).alias("position", "value"))
+    return cells.where(~F.col("value").eqNullSafe(F.lit("0")))
+
+
+def decode_marked_cells(
+    cells: DataFrame, names: Sequence[str], keep: Sequence[str], label: str = "hero", team: str = "team"
+) -> DataFrame:
+    """What ``decode_signed_cells`` gives, from ``marked_cells`` of the same rows."""
+    labels = F.array(*[F.lit(n) for n in names])
+    return cells.where(F.col("value").isin(RADIANT_CODE, DIRE_CODE)).select(
+        *[col(c) for c in keep], F.get(labels, F.col("position")).alias(label), decode_team("value").alias(team)
+    )
+
+
 def count_code(codes: Column, code: str) -> Column:
     """Number of elements of a packed code array equal to ``code`` exactly (as int)."""
     return (F.size(codes) - F.size(F.array_remove(codes, F.lit(code)))).cast("int")

@@ -13,8 +13,8 @@ global sort of the data:
   of lines read in order inside one task, so ``monotonically_increasing_id``
   minus its smallest value within the split is the line's place in the split;
   offsets are a running sum over splits ordered by (path, split start). Rows and
-  their splits are stored once under the checkpoint folder and read from there,
-  since a second scan may be split differently.
+  their splits are stored once as Parquet under the checkpoint folder, since a
+  second scan may be split differently; each later step reads only its columns.
 
 Both results depend only on the files, never on partitioning or the run.
 """
@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlens.sources.storage import stored
+
 # The offset table has a 64-bit key and an offset per file or split: 16 bytes,
 # so this many rows are some 300 MB. Beyond it the table is joined with a shuffle.
 MAX_BROADCAST_PARTS = 20_000_000
@@ -99,7 +101,8 @@ def with_row_position(scan: DataFrame, name: str = "match_id", durable_offsets:
             F.col("_metadata.file_block_start").alias(_START),
             F.monotonically_increasing_id().alias(_ROW),
             *columns,
-        ).checkpoint()
+        )
+        rows = stored(rows, "numbered-rows")
         splits = rows.groupBy(_FILE, _START).agg(
             F.count(F.lit(1)).alias(_N), F.min(_ROW).alias("__first")
         )

@@ -10,9 +10,10 @@ Beside them, ``quarantine`` lists every match field that is no recognised code;
 it removes nothing from the other tables.
 
 Match ids are row positions (``matchlens.operators.row_ids``). The per-file
-offsets are computed once and checkpointed, so both match tables use the same
-ids; each table reads only the columns it needs, so the two writes together
-cost about one scan of the match files.
+offsets are computed once and checkpointed, so all tables use the same ids. The
+wide hero columns are read once: their marked cells, about ten a match, are stored
+and give both the picks and the quarantined cells. Everything else comes from the
+three header columns.
 """
 
 from __future__ import annotations
@@ -22,11 +23,18 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner, parse_base10
 from matchlens.functions.names import col
-from matchlens.operators.reshape import decode_signed_cells, multi_hot_columns, multi_hot_vector, pack_columns
+from matchlens.operators.reshape import (
+    decode_marked_cells,
+    decode_signed_cells,
+    marked_cells,
+    multi_hot_columns,
+    multi_hot_vector,
+    pack_columns,
+)
 from matchlens.operators.row_ids import with_row_position
 from matchlens.plans.quality import match_cell_anomalies
 from matchlens.plans.tables import GameTables
-from matchlens.sources.storage import refuse_existing, write_parquet
+from matchlens.sources.storage import refuse_existing, stored, write_parquet
 
 CURATED_TABLES = ("ohe_heroes", "match_details", "match_hero_names", "regions")
 QUARANTINE = "quarantine"
@@ -138,8 +146,9 @@ def curate(
     write_parquet(hero_skill_columns(tables), paths["ohe_heroes"], overwrite)
     write_parquet(curated_regions(tables), paths["regions"], overwrite)
     write_parquet(curated_match_details(tables, rows), paths["match_details"], overwrite)
-    write_parquet(decode_match_picks(tables, rows), paths["match_hero_names"], overwrite)
-    write_parquet(match_cell_anomalies(tables, rows), paths[QUARANTINE], overwrite)
+    cells = stored(marked_cells(rows, tables.hero_names, ["match_id"]), "marked-cells")
+    write_parquet(decode_marked_cells(cells, tables.hero_names, ["match_id"]), paths["match_hero_names"], overwrite)
+    write_parquet(match_cell_anomalies(tables, rows, cells), paths[QUARANTINE], overwrite)
 
     counts = [
         spark.read.parquet(paths[t]).select(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows"))
