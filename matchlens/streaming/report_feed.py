@@ -19,10 +19,9 @@ REPORT_SCHEMA = (
     "report_id bigint, match_key bigint, received_at timestamp_ntz, started_at timestamp_ntz, duration_s bigint, "
     "winner string, cluster_id string, game_mode string, radiant array<string>, dire array<string>"
 )
-# Reports count until three days after the match began. Two that count for the same
-# hour can thus arrive three days and an hour apart; a day more covers clock changes.
+COUNTED_SCHEMA = "hour_start timestamp_ntz, region string, match_key bigint"
+# Reports count until three days after the match began.
 LATEST_DAYS = 3
-REMEMBERED = "4 days 1 hour"
 
 
 def read_report_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -60,32 +59,39 @@ def ingest_reports(spark: SparkSession, tables: GameTables, source: str, out: st
 def hourly_region_plays(spark: SparkSession, tables: GameTables, source: str, out: str, checkpoint: str) -> DataFrame:
     """Matches per hour of play and region over all reports so far.
 
-    The stream remembers which matches it has counted for an hour and region only
-    as long as another report of them can count, and adds the number of new ones
-    per batch; the result sums these small increments.
+    Whether a report counts follows from its own times alone, in whatever order
+    reports arrive. A batch stores the matches it is the first to count by day of
+    play, and their number. It compares only with the days it has reports for, so
+    days that are over cost nothing, and no state grows in memory. The result sums
+    the small numbers of all batches.
     """
     lobbies, clusters = tables.lobby_lookup(), tables.cluster_lookup()
     in_time = F.col("received_at") <= F.col("started_at") + F.expr(f"INTERVAL '{LATEST_DAYS}' DAY")
-    counted = (
-        usable(read_report_stream(spark, source))
-        .where(in_time)
-        .join(lobbies, parse_base10("game_mode") == lobbies["__mode_key"])
-        .join(clusters, parse_base10("cluster_id") == clusters["__cluster_key"])
-        .select(
-            F.col("received_at").cast("timestamp").alias("received_at"),
-            F.date_trunc("hour", "started_at").cast("timestamp_ntz").alias("hour_start"),
-            "region",
-            "match_key",
-        )
-    )
-    new = counted.withWatermark("received_at", REMEMBERED).dropDuplicatesWithinWatermark(["hour_start", "region", "match_key"])
+    hour = F.date_trunc("hour", "started_at").cast("timestamp_ntz")
+    keys = ["hour_start", "region", "match_key"]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("hour_start", "region").agg(F.count(F.lit(1)).alias("matches"))
-        counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        counted = (
+            usable(batch)
+            .where(in_time)
+            .join(lobbies, parse_base10("game_mode") == lobbies["__mode_key"])
+            .join(clusters, parse_base10("cluster_id") == clusters["__cluster_key"])
+            .select(hour.alias("hour_start"), "region", "match_key", F.to_date("started_at").alias("day"))
+            .distinct()
+        )
+        own = f"{out}/counted/batch_id={batch_id}"
+        if batch_id:
+            days = [r["day"] for r in counted.select("day").distinct().collect()]
+            earlier = spark.read.schema(f"{COUNTED_SCHEMA}, day date, batch_id bigint").parquet(f"{out}/counted")
+            known = earlier.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+            counted = counted.join(known.select(*keys), keys, "left_anti")
+        counted.write.mode("overwrite").partitionBy("day").parquet(own)
+        added = spark.read.schema(f"{COUNTED_SCHEMA}, day date").parquet(own)
+        counts = added.groupBy("hour_start", "region").agg(F.count(F.lit(1)).alias("matches"))
+        counts.write.mode("overwrite").parquet(f"{out}/added/batch_id={batch_id}")
 
-    _catch_up(new, checkpoint, add)
-    return spark.read.parquet(out).groupBy("hour_start", "region").agg(F.sum("matches").alias("matches"))
+    _catch_up(read_report_stream(spark, source), checkpoint, add)
+    return spark.read.parquet(f"{out}/added").groupBy("hour_start", "region").agg(F.sum("matches").alias("matches"))
 
 
 HOURLY_REGION_PLAYS_SQL = r"""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from matchlens import catalog
 from matchlens.plans import reports
@@ -43,3 +46,24 @@ def test_hourly_plays_survive_a_restart(spark, small_folder, scratch):
         rows.where(part).coalesce(1).write.parquet(f"{scratch}/in/{i}")
         got = report_feed.hourly_region_plays(spark, tables, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/state")
     assert_same(got, report_feed.HOURLY_REGION_PLAYS_SQL, small_folder, tables=TABLES)
+
+
+def test_hourly_plays_go_by_each_report_s_own_times(spark, small_folder, scratch):
+    # Made-up reports: some come long before the match they tell of, or after one with a clock far ahead.
+    tables = GameTables.from_parquet(spark, small_folder)
+    mode = tables.lobbies.agg(F.max("id")).first()[0] + 1
+    cluster = tables.clusters.agg(F.min("id")).first()[0]
+    hour = datetime(2024, 5, 20, 18)
+    times = [
+        (1, hour - timedelta(days=9), hour),  # nine days early
+        (2, hour + timedelta(days=60), hour + timedelta(days=59)),  # a clock two months ahead
+        (1, hour + timedelta(hours=1), hour),  # the first match again
+        (3, hour + timedelta(hours=2), hour + timedelta(minutes=59)),  # in time by its own start
+        (4, hour + timedelta(days=3, seconds=1), hour),  # a second too late
+        (1, hour + timedelta(days=3), hour),
+    ]
+    rows = [(i, key, at, start, 60, "1", str(cluster), str(mode), None, None) for i, (key, at, start) in enumerate(times)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], report_feed.REPORT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        got = report_feed.hourly_region_plays(spark, tables, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/state")
+    assert {r["hour_start"]: r["matches"] for r in got.collect()} == {hour: 2, hour + timedelta(days=59): 1}
