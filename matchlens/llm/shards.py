@@ -8,14 +8,13 @@ node is sorted or gathered.
 
 Odd input: a null text has the size of an empty one; null languages and sources
 lie at the start of their axis; rows with equal metadata are told apart by a hash
-of the key, so a group of any size can be split; rows equal in all of it stay
-together. An empty table gives an empty result. Other columns are ignored.
+of the key, so a group of any size can be split; rows without a key are told apart by
+their place in the input; rows that repeat a key and a text stay together. An empty
+table gives an empty result. Other columns are ignored.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,29 +63,54 @@ def _split(rows: DataFrame, depth: int, n_axes: int) -> DataFrame:
             .select("node", F.col("_m._half").alias("_half"), F.col("_m._cell").alias("_prefix"), F.col("_m._below").alias("_below"))
         )
         marks = durable(marks)
-    upper = (F.col("_place") > F.col("_prefix")).cast("int")
-    split = placed.join(near(marks.select("node", "_prefix")), "node").withColumn("node", F.col("node") * 2 + upper)
-    return split.drop("_place", "_prefix")
+    # Where the last place holds half of the weight, it is a node of its own.
+    last = placed.groupBy("node").agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+    alone = (F.col("_place") == F.col("_last")) & (F.col("_prefix") == F.col("_last")) & (F.col("_first") < F.col("_last"))
+    upper = ((F.col("_place") > F.col("_prefix")) | alone).cast("int")
+    split = placed.join(near(marks.select("node", "_prefix").join(last, "node")), "node").withColumn("node", F.col("node") * 2 + upper)
+    return split.drop("_place", "_prefix", "_first", "_last")
+
+
+def _split_to(rows: DataFrame, target_bytes: int, n_axes: int) -> DataFrame:
+    """Split nodes until each holds ``target_bytes`` or less, or a single key; then number them from 0."""
+    depth, place = 0, F.shiftrightunsigned("tie", 64 - TIE_BITS)
+    while True:
+        near = F.broadcast if depth <= BROADCAST_DEPTH else lambda df: df
+        large = (F.sum("size") > target_bytes) & (F.min(place) < F.max(place))
+        nodes = durable(rows.groupBy("node").agg(large.alias("_large")))
+        if not nodes.where("_large").count():
+            numbers = nodes.select("node", (F.row_number().over(Window.orderBy("node")) - 1).alias("_number"))
+            return rows.join(near(numbers), "node").drop("node").withColumnRenamed("_number", "node")
+        marked = rows.join(near(nodes), "node")
+        done = marked.where("NOT _large").drop("_large").withColumn("node", F.col("node") * 2)
+        rows = durable(_split(marked.where("_large").drop("_large"), depth, n_axes).unionByName(done))
+        depth += 1
 
 
 def shard(docs: DataFrame, target_bytes: int | None = None, n_shards: int | None = None) -> DataFrame:
     """Every document with its size in bytes, text checksum, shard and place in the shard.
 
-    Splits until shards hold ``target_bytes`` or less, or into ``n_shards``, a
-    power of two. The size of a document is that of its UTF-8 text plus one.
+    Splits until no shard holds more than ``target_bytes``, unless one document does,
+    or into ``n_shards``, a power of two. The size of a document is that of its UTF-8
+    text plus one.
     """
+    if (target_bytes is None) == (n_shards is None) or (n_shards is not None and (n_shards < 1 or n_shards & (n_shards - 1))):
+        raise ValueError("pass either target_bytes, or n_shards as a power of two")
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = docs.select(
         "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
     axes = document_axes()
+    tie = F.when(F.col("doc_id").isNull(), F.xxhash64(F.monotonically_increasing_id())).otherwise(F.xxhash64("doc_id", "text_crc32"))
     rows = durable(
-        sized.select("doc_id", "size", "text_crc32", F.array(*axes).alias("axes"), F.xxhash64("doc_id", "text_crc32").alias("tie"), F.lit(0).cast("int").alias("node"))
+        sized.select("doc_id", "size", "text_crc32", F.array(*axes).alias("axes"), tie.alias("tie"), F.lit(0).cast("int").alias("node"))
     )
-    total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
-    shards = n_shards or max(1, math.ceil(total / target_bytes))
-    for depth in range(math.ceil(math.log2(shards))):
-        rows = _split(rows, depth, len(axes))
-    rows = durable(rows.select("doc_id", "size", "text_crc32", F.col("node").alias("shard"), "tie", F.lit(1).cast("long").alias("one")))
+    n_rows = rows.count()
+    if n_shards:
+        for depth in range(n_shards.bit_length() - 1):
+            rows = _split(rows, depth, len(axes))
+    else:
+        rows = _split_to(rows.withColumn("node", F.col("node").cast("long")), target_bytes, len(axes))
+    rows = durable(rows.select("doc_id", "size", "text_crc32", F.col("node").cast("int").alias("shard"), "tie", F.lit(1).cast("long").alias("one")))
     placed = running_total(rows, "shard", "tie", ["doc_id"], "one", slice_bits(n_rows), "slot")
     return placed.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))

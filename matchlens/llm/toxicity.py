@@ -141,11 +141,14 @@ class ToxicityModel:
     probability: np.ndarray
 
 
-def fit(measured: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3) -> ToxicityModel:
+def fit(
+    measured: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3, least_calibrated: int = LEAST_CALIBRATED
+) -> ToxicityModel:
     """Learn from the features of all labelled texts; a fifth of them, by a hash of the key, only calibrates.
 
-    With fewer than ``LEAST_CALIBRATED`` rows of either label in that fifth, the
-    trees' own probabilities stand.
+    With fewer than ``least_calibrated`` rows of either label in that fifth, the
+    trees' own probabilities stand. Rows with one tree score enter the calibration
+    as one weighted point, so its size is that of the trees, not of the labels.
     """
     folded = measured.join(_usable(labels), "doc_id").withColumn("_fold", F.pmod(F.xxhash64("doc_id", F.lit("folds")), F.lit(5)))
     vectors = durable(folded).select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("toxic"), "_fold")
@@ -154,9 +157,10 @@ def fit(measured: DataFrame, labels: DataFrame, trees: int = 12, depth: int = 3)
         return ToxicityModel(None, np.array([0.0]), np.array([share]))
     model = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=depth, seed=1, maxBins=64).fit(vectors.where("_fold > 0"))
     held = model.transform(vectors.where("_fold = 0")).select(vector_to_array("probability")[1].alias("raw"), "toxic")
-    if held.groupBy("toxic").count().where(F.col("count") >= LEAST_CALIBRATED).count() < 2:
+    if held.groupBy("toxic").count().where(F.col("count") >= least_calibrated).count() < 2:
         return ToxicityModel(model, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-    steps = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(held)
+    points = held.groupBy("raw").agg(F.avg("toxic").alias("toxic"), F.count(F.lit(1)).cast("double").alias("weight"))
+    steps = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight").fit(points)
     return ToxicityModel(model, steps.boundaries.toArray(), steps.predictions.toArray())
 
 
