@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner as _decode_winner
 from matchlens.operators.reshape import decode_packed, explode_keep_parent, vocabulary
-from matchlens.plans import curation, drafting, graph, insights, jobs, lineups, quality, reports, summaries, win_model
+from matchlens.plans import curation, drafting, graph, insights, jobs, lineups, quality, report_history, reports, summaries, win_model
 from matchlens.plans.validation import dimension_problems
-from matchlens.sources.storage import scratch_location
+from matchlens.sources.storage import scratch_location, stored
 from matchlens.plans.outcomes import match_outcomes, pick_counts, raw_pick_cube
 from matchlens.plans.tables import GameTables
 
@@ -266,6 +266,27 @@ def cluster_peak_load(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cluster_peak_load(_tables(spark, folder), spark.read.parquet(f"{folder}/match_reports.parquet"))
 
 
+def hero_form_before_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pick with the hero's record as it stood when that match began, to train models without knowing the future."""
+    return report_history.hero_form_before_match(_tables(spark, folder), spark.read.parquet(f"{folder}/match_reports.parquet"))
+
+
+def match_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each match's record with the time it was valid, to reproduce any past report."""
+    return report_history.match_record_history(_tables(spark, folder), spark.read.parquet(f"{folder}/match_reports.parquet"))
+
+
+def duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How long matches last per region, lobby and day, with all totals, from stored daily summaries."""
+    summaries = report_history.duration_summaries(_tables(spark, folder), spark.read.parquet(f"{folder}/match_reports.parquet"))
+    return report_history.duration_quantiles(stored(summaries, "duration-summaries"))
+
+
+def hero_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a hero's popularity or success changed for good, and its figures in between."""
+    return report_history.hero_trend_breaks(_tables(spark, folder), spark.read.parquet(f"{folder}/match_reports.parquet"))
+
+
 # ---- data quality ------------------------------------------------------------
 
 

@@ -35,8 +35,8 @@ def current_reports(reports: DataFrame, count: str = "reports") -> DataFrame:
     return usable(reports).groupBy("match_key").agg(seen.alias(count), newest).select("match_key", count, "_newest.*")
 
 
-def report_matches(tables: GameTables, current: DataFrame) -> DataFrame:
-    """One row per match whose current report has a lobby, decoded as in the curated details."""
+def report_matches(tables: GameTables, current: DataFrame, *more: str) -> DataFrame:
+    """One row per match whose current report has a lobby, decoded as in the curated details, with ``more`` of its columns."""
     lobbies = tables.lobby_lookup()
     return current.join(lobbies, parse_base10("game_mode") == lobbies["__mode_key"]).select(
         "match_key",
@@ -48,6 +48,7 @@ def report_matches(tables: GameTables, current: DataFrame) -> DataFrame:
         "lobby",
         "radiant",
         "dire",
+        *more,
     )
 
 
