@@ -201,6 +201,6 @@ t AS (SELECT DISTINCT match_key, received_at AS moment FROM u),
 k AS (SELECT t.match_key, t.moment, arg_max({{'s': started_at, 'c': cluster, 'w': won, 'l': lobby}}, report_id) AS r
       FROM t JOIN u ON u.match_key = t.match_key AND u.received_at <= t.moment GROUP BY ALL),
 c AS (SELECT *, lag(r) OVER w AS prior, row_number() OVER w AS n FROM k WINDOW w AS (PARTITION BY match_key ORDER BY moment))
-SELECT match_key, moment AS valid_from, lead(at) OVER (PARTITION BY match_key ORDER BY moment) AS valid_to,
+SELECT match_key, moment AS valid_from, lead(moment) OVER (PARTITION BY match_key ORDER BY moment) AS valid_to,
        r.s AS started_at, r.c AS cluster_id, r.w AS winner, r.l AS lobby
 FROM c WHERE n = 1 OR prior IS DISTINCT FROM r"""
