@@ -44,7 +44,7 @@ class Sketcher:
             np.minimum(least, (self._factors[:, None] * values[None, at : at + 512]).min(1), out=least)
         part, exponent = np.frexp(least.astype(np.float64))
         mantissa = ((part - 0.5) * (2 << MANTISSA_BITS)).astype(np.int64)
-        return (np.maximum(exponent + 1, 0).clip(0, 63) * (1 << MANTISSA_BITS) + mantissa.clip(0, (1 << MANTISSA_BITS) - 1)).astype(np.uint16)
+        return ((exponent - 1).clip(0, 63) * (1 << MANTISSA_BITS) + mantissa.clip(0, (1 << MANTISSA_BITS) - 1)).astype(np.uint16)
 
     def band_keys(self, registers: np.ndarray) -> np.ndarray:
         """One 64-bit number per band of registers, different for each band."""
