@@ -1,7 +1,8 @@
 """The live feed of match reports: one current record per match, and plays per hour and region.
 
 Every micro-batch writes only its own ``batch_id=<n>`` partitions, so a replayed
-batch replaces what it wrote before and a stop at any point changes nothing.
+batch replaces what it wrote before and a stop at any point changes nothing. Files of
+earlier runs stay where they are until the owner of the folder removes them.
 """
 
 from __future__ import annotations
@@ -14,11 +15,19 @@ from pyspark.sql import functions as F
 from matchlens.functions.codes import parse_base10
 from matchlens.plans.reports import current_reports, report_matches, report_picks, usable
 from matchlens.plans.tables import GameTables
+from matchlens.sources.storage import exists
 
 REPORT_SCHEMA = (
     "report_id bigint, match_key bigint, received_at timestamp_ntz, started_at timestamp_ntz, duration_s bigint, "
     "winner string, cluster_id string, game_mode string, radiant array<string>, dire array<string>"
 )
+TABLES = {
+    "records": "match_key bigint, reports bigint, " + REPORT_SCHEMA.replace("match_key bigint, ", ""),
+    "matches": "match_key bigint, report_id bigint, started_at timestamp_ntz, reports bigint, cluster_id bigint, winner string, lobby string, "
+    "radiant array<string>, dire array<string>",
+    "picks": "match_key bigint, hero string, team string",
+}
+PUBLISHED_SCHEMA = "run int, part int, batch_id bigint, parts int"
 COUNTED_SCHEMA = "hour_start timestamp_ntz, region string, match_key bigint"
 # Reports count until three days after the match began.
 LATEST_DAYS = 3
@@ -36,12 +45,58 @@ def _catch_up(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, in
     query.awaitTermination()
 
 
-def ingest_reports(spark: SparkSession, tables: GameTables, source: str, out: str, checkpoint: str) -> None:
-    """Take all new reports, then publish the matches and their picks.
+def _published(spark: SparkSession, out: str) -> DataFrame:
+    """Which run last wrote each part of the tables, and the batches merged so far."""
+    path = f"{out}/published"
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(path) if exists(spark, path) else spark.createDataFrame([], PUBLISHED_SCHEMA)
+
+
+def read_reported(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The published rows of ``records`` (current reports), ``matches`` or ``picks``, with their ``part``."""
+    schema = f"{TABLES[name]}, run int, part int"
+    latest = _published(spark, out).where("part IS NOT NULL").groupBy("part").agg(F.max("run").alias("run"))
+    if latest.isEmpty():
+        return spark.createDataFrame([], schema).drop("run")
+    rows = spark.read.schema(schema).parquet(f"{out}/{name}")
+    return rows.join(F.broadcast(latest), ["run", "part"], "left_semi").drop("run")
+
+
+def _publish(spark: SparkSession, tables: GameTables, out: str, parts: int) -> None:
+    """Merge new batches into the parts of the tables that hold their matches.
+
+    A run writes changed parts beside the old ones and names them last, so readers see
+    either all of its changes or none; what a stopped run left is overwritten.
+    """
+    run, batch, first_parts = _published(spark, out).agg(F.max("run"), F.max("batch_id"), F.max("parts")).first()
+    run, batch, parts = (0, -1, parts) if run is None else (run + 1, batch, first_parts)
+    part = F.pmod(F.xxhash64("match_key"), F.lit(parts)).cast("int")
+    arrived = spark.read.schema(f"{TABLES['records']}, batch_id bigint").parquet(f"{out}/reports").where(F.col("batch_id") > batch)
+    newest = arrived.agg(F.max("batch_id")).first()[0]
+    new = arrived.drop("batch_id").withColumn("part", part)
+    changed = [r["part"] for r in new.select("part").distinct().collect()]
+    if changed:
+        old = read_reported(spark, out, "records").where(F.col("part").isin(changed))
+        merged = current_reports(old.unionByName(new))
+        _write_parts(merged, f"{out}/records/run={run}")
+        records = spark.read.schema(f"{TABLES['records']}, part int").parquet(f"{out}/records/run={run}")
+        matches = report_matches(tables, records, "part")
+        _write_parts(matches, f"{out}/matches/run={run}")
+        _write_parts(report_picks(tables, matches, ("match_key", "part")), f"{out}/picks/run={run}")
+        done = spark.createDataFrame([(run, p, newest, parts) for p in changed], PUBLISHED_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(f"{out}/published")
+
+
+def _write_parts(rows: DataFrame, path: str) -> None:
+    rows.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+
+
+def ingest_reports(spark: SparkSession, tables: GameTables, source: str, out: str, checkpoint: str, parts: int = 64) -> None:
+    """Take all new reports, then publish the matches and their picks (see ``read_reported``).
 
     A batch adds each match's newest report and their number to ``reports``, and
-    unusable reports, unchanged, to ``quarantine``. Publishing merges the batches:
-    a newer report replaces a match's record and picks.
+    unusable reports, unchanged, to ``quarantine``. A newer report replaces a match's
+    record and picks. The tables are kept in ``parts`` by a hash of the match, as set
+    by the first run; a run rewrites only those with new reports.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -50,10 +105,8 @@ def ingest_reports(spark: SparkSession, tables: GameTables, source: str, out: st
         unusable.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
     _catch_up(read_report_stream(spark, source), checkpoint, add)
-    current = current_reports(spark.read.parquet(f"{out}/reports").drop("batch_id"))
-    matches = report_matches(tables, current)
-    matches.write.mode("overwrite").parquet(f"{out}/matches")
-    report_picks(tables, spark.read.parquet(f"{out}/matches")).write.mode("overwrite").parquet(f"{out}/picks")
+    if exists(spark, f"{out}/reports"):
+        _publish(spark, tables, out, parts)
 
 
 def hourly_region_plays(spark: SparkSession, tables: GameTables, source: str, out: str, checkpoint: str) -> DataFrame:

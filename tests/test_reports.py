@@ -15,6 +15,8 @@ from tests.helpers import GAME_TABLES, assert_same
 
 TABLES = (*GAME_TABLES, "match_reports")
 
+PICKS_SQL = f"WITH {reports._CURRENT} SELECT count(*) AS count FROM rp"
+
 
 @pytest.mark.parametrize("folder", ["small_folder", "odd_folder"])
 @pytest.mark.parametrize(
@@ -32,12 +34,42 @@ def test_feed_survives_a_restart(spark, small_folder, scratch):
     for i, part in enumerate(["report_id % 2 = 0", "report_id % 2 = 1"]):  # the second half corrects and precedes the first
         rows.where(part).coalesce(1).write.parquet(f"{scratch}/in/{i}")
         report_feed.ingest_reports(spark, tables, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/state")
-    got = spark.read.parquet(f"{scratch}/out/matches").drop("radiant", "dire")
+    got = report_feed.read_reported(spark, f"{scratch}/out", "matches").drop("radiant", "dire", "part")
     assert_same(got, reports.CURRENT_MATCH_REPORTS_SQL, small_folder, tables=TABLES)
     unusable = rows.where("match_key IS NULL OR started_at IS NULL").count()
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == unusable
 
 
+def test_a_few_new_reports_rewrite_only_their_parts(spark, small_folder, scratch, monkeypatch):
+    tables = GameTables.from_parquet(spark, small_folder)
+    rows, out = spark.read.parquet(f"{small_folder}/match_reports.parquet"), f"{scratch}/out"
+    take = lambda: report_feed.ingest_reports(spark, tables, f"{scratch}/in/*", out, f"{scratch}/state", parts=16)
+    matches = lambda: report_feed.read_reported(spark, out, "matches")
+    rows.coalesce(1).write.parquet(f"{scratch}/in/0")
+    take()
+    before = matches().orderBy("match_key").collect()
+    one = before[0]
+    # A made-up correction of one match.
+    later = rows.where(F.col("report_id") == one["report_id"]).withColumns({"report_id": F.lit(10**9), "winner": F.lit("?")})
+    later.coalesce(1).write.parquet(f"{scratch}/in/1")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # a stop before the last table is written changes nothing for readers
+        patch.setattr(report_feed, "report_picks", stop)
+        with pytest.raises(KeyboardInterrupt):
+            take()
+    assert matches().orderBy("match_key").collect() == before
+    take()
+    after = matches().orderBy("match_key").collect()
+    assert after[1:] == before[1:] and (after[0]["report_id"], after[0]["reports"], after[0]["winner"]) == (10**9, one["reports"] + 1, "draw")
+    written = spark.read.parquet(f"{out}/matches").where("run = 1").select("part").distinct().collect()
+    assert [r["part"] for r in written] == [one["part"]]
+    picks = report_feed.read_reported(spark, out, "picks")
+    assert_same(picks.groupBy().count(), PICKS_SQL, small_folder, tables=TABLES)
+
+
 def test_hourly_plays_survive_a_restart(spark, small_folder, scratch):
     tables = GameTables.from_parquet(spark, small_folder)
     rows = spark.read.parquet(f"{small_folder}/match_reports.parquet")
