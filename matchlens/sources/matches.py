@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.names import col
@@ -76,6 +76,41 @@ def read_matches_csv(
     )
 
 
+def _field_count(line: Column) -> Column:
+    """Number of fields of a CSV line; separators within quotes don't count."""
+    bare = F.regexp_replace(line, r'"(?:\\.|[^"\\])*+"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+
+
+def read_matches_of_any_version(spark: SparkSession, path: str | list[str], hero_names: Sequence[str]) -> DataFrame:
+    """Read headerless match CSV files of different widths in one scan.
+
+    New heroes get the highest ids, so files from before their release end earlier.
+    Columns that a line lacks are NULL. ``fields`` is the number of fields that the
+    line has; ``check_widths`` says whether all files make sense.
+    """
+    line, width = "__line", len(MATCH_HEADER) + len(hero_names)
+    scan = (
+        spark.read.schema(match_schema(hero_names).add(line, "string"))
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", line)
+        .csv(path)
+    )
+    # The reader keeps the text of just those lines that don't have every column.
+    fields = F.coalesce(_field_count(F.col(line)), F.lit(width)).cast("int").alias("fields")
+    return scan.select(*[col(c) for c in expected_columns(hero_names)], fields)
+
+
+def check_widths(widths: DataFrame, heroes: int) -> None:
+    """Fail on files (``file``, ``fields``) with lines of different widths, without heroes or with too many."""
+    least, most = len(MATCH_HEADER) + 1, len(MATCH_HEADER) + heroes
+    spread = widths.groupBy("file").agg(F.min("fields").alias("least"), F.max("fields").alias("most"))
+    wrong = spread.where((F.col("least") < least) | (F.col("most") > most) | (F.col("least") < F.col("most")))
+    examples = [f"{r['file']}: {r['least']} to {r['most']}" for r in wrong.orderBy("file").limit(5).collect()]
+    if examples:
+        raise MatchLayoutError(f"lines of a match file must all have the same {least} to {most} fields, but have {examples}")
+
+
 def files_for(rows: DataFrame) -> int:
     """Number of files for match rows, from their count."""
     return max(1, math.ceil(rows.count() / ROWS_PER_FILE))

@@ -38,7 +38,8 @@ def read_report_stream(spark: SparkSession, source: str) -> DataFrame:
     return spark.readStream.schema(REPORT_SCHEMA).parquet(source)
 
 
-def _catch_up(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None]) -> None:
+def catch_up(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None]) -> None:
+    """Hand everything that has arrived to ``batch``, from where the last run with this checkpoint ended."""
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch).trigger(availableNow=True).start()
     )
@@ -104,7 +105,7 @@ def ingest_reports(spark: SparkSession, tables: GameTables, source: str, out: st
         unusable = batch.where(F.col("match_key").isNull() | F.col("started_at").isNull())
         unusable.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
-    _catch_up(read_report_stream(spark, source), checkpoint, add)
+    catch_up(read_report_stream(spark, source), checkpoint, add)
     if exists(spark, f"{out}/reports"):
         _publish(spark, tables, out, parts)
 
@@ -143,7 +144,7 @@ def hourly_region_plays(spark: SparkSession, tables: GameTables, source: str, ou
         counts = added.groupBy("hour_start", "region").agg(F.count(F.lit(1)).alias("matches"))
         counts.write.mode("overwrite").parquet(f"{out}/added/batch_id={batch_id}")
 
-    _catch_up(read_report_stream(spark, source), checkpoint, add)
+    catch_up(read_report_stream(spark, source), checkpoint, add)
     return spark.read.parquet(f"{out}/added").groupBy("hour_start", "region").agg(F.sum("matches").alias("matches"))
 
 
