@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from matchlens import catalog
 from matchlens.plans import drafting, graph, lineups, summaries
 from matchlens.plans.tables import GameTables
+from matchlens.plans.curation import curated_match_details, match_rows
 from tests.helpers import duck_rows
 
 
@@ -69,6 +72,18 @@ def test_distinct_estimates_within_five_percent(spark, small_folder):
         assert abs(got[region] - n) <= 0.05 * n
 
 
+def test_draft_estimates_within_five_percent(spark, small_folder):
+    tables = GameTables.from_parquet(spark, small_folder)
+    lobbies = {r["match_id"]: r["lobby"] for r in curated_match_details(tables).collect()}
+    drafts = defaultdict(set)
+    for r in match_rows(tables).collect():
+        if r["match_id"] in lobbies:
+            drafts[lobbies[r["match_id"]]].add(tuple(c if c in ("1", "-1") else "0" for c in r[5:]))
+    got = {r["lobby"]: r["distinct_drafts"] for r in catalog.approx_distinct_drafts(spark, small_folder).collect()}
+    assert got.keys() == drafts.keys()
+    assert all(abs(got[lobby] - len(own)) <= 0.05 * len(own) for lobby, own in drafts.items())
+
+
 def test_recommendations_skip_taken_heroes_and_follow_scores(spark):
     names = ["a", "b", "c", "d", "e"]
     w = np.array([0.5, -0.2, 0.1, 0.0, 0.3])
