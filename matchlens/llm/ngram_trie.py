@@ -1,12 +1,14 @@
-"""A compact trie of word pairs: words, and below each word the words seen before it.
-
-The first level holds a word's own value and a pointer to its first child. The
-pointers never fall, so they are kept in Elias-Fano form: low bits as they are, high
-bits as a count per bucket in unary. The second level holds the children of all
-words one after another, sorted within each word, and a search looks only at the
-range of its word. Every pair has a smoothed probability, quantised to 16 bits. The
-levels are memory-mapped from an unnamed temporary file, so the system may page them
-out, and nothing is left when the trie goes.
+"""A compact trie of word triples, searched from a context to the words that follow it.
+
+A context is a word, or a word and the one before it. Three levels hang below the
+context words: the words that followed each, the words that came before each, and the
+words that followed such a pair. The children of all nodes of a level lie one after
+another, sorted within each node, and a node's pointer to its first child never falls
+from node to node. So the pointers are kept in Elias-Fano form: low bits as they are,
+high bits as a count per bucket in unary, with a directory to find single pointers.
+Log probabilities are quantised to half precision, so errors stay in
+proportion also where words are nearly certain. All levels are memory-mapped from unnamed
+temporary files, so the system may page them out, and nothing is left when the trie goes.
 """
 
 from __future__ import annotations
@@ -15,7 +17,10 @@ import tempfile
 
 import numpy as np
 
-PREDECESSOR_BITS = 32
+BLOCK = 16
+AT_ONCE = 1 << 17
+#: For each byte, the places of its set bits in order.
+SET_BITS = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable").astype(np.int64)
 
 
 def _mapped(values: np.ndarray) -> np.ndarray:
@@ -28,52 +33,113 @@ def _mapped(values: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """Numbers that never fall, in compressed form."""
+    """Numbers that never fall, in compressed form; each can be read on its own."""
 
     def __init__(self, values: np.ndarray):
-        values = values.astype(np.uint64)
-        top, self.size = int(values[-1]), len(values)
-        self.low_bits = max(0, (top // self.size).bit_length() - 1)
-        low = values & np.uint64((1 << self.low_bits) - 1)
-        self._low = _mapped(low.astype(np.uint32 if self.low_bits <= 32 else np.uint64))
-        high = (values >> np.uint64(self.low_bits)).astype(np.int64)
-        unary = np.zeros(self.size + int(high[-1]) + 1, bool)
-        unary[high + np.arange(self.size)] = True
-        self._unary, self._length = _mapped(np.packbits(unary)), len(unary)
-
-    def values(self) -> np.ndarray:
-        """All numbers, in order."""
-        high = np.flatnonzero(np.unpackbits(self._unary, count=self._length)) - np.arange(self.size)
-        return (high << self.low_bits) | self._low.astype(np.int64)
+        values = values.astype(np.int64)
+        self._low_bits = max(0, (int(values[-1]) // len(values)).bit_length() - 1)
+        self._low = _mapped((values & ((1 << self._low_bits) - 1)).astype(np.uint32))
+        high = values >> self._low_bits
+        unary = np.zeros(-(-(len(values) + int(high[-1]) + 1) // (8 * BLOCK)) * 8 * BLOCK, bool)
+        unary[high + np.arange(len(values))] = True
+        blocks = np.packbits(unary, bitorder="little").reshape(-1, BLOCK)
+        self._before = _mapped(np.r_[0, np.cumsum(np.bitwise_count(blocks).sum(1, dtype=np.int64))[:-1]])
+        self._blocks = _mapped(blocks)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._read(places[at : at + AT_ONCE]) for at in range(0, max(1, len(places)), AT_ONCE)])
+
+    def _read(self, places: np.ndarray) -> np.ndarray:
+        block = np.searchsorted(self._before, places, "right") - 1
+        own, rest = self._blocks[block], places - self._before[block]
+        up_to = np.bitwise_count(own).cumsum(1, dtype=np.int64)
+        byte = (up_to <= rest[:, None]).sum(1)
+        row = np.arange(len(places))
+        rest = rest - np.where(byte > 0, up_to[row, byte - 1], 0)
+        bit = (block * BLOCK + byte) * 8 + SET_BITS[own[row, byte], rest]
+        return ((bit - places) << self._low_bits) | self._low[places].astype(np.int64)
+
+
+class Level:
+    """The children of all nodes of the level above, with a log value each.
+
+    ``parents`` and ``children`` are sorted together; there are ``size`` nodes above.
+    """
+
+    def __init__(self, size: int, parents: np.ndarray, children: np.ndarray, logs: np.ndarray):
+        self._pointers = EliasFano(np.r_[0, np.cumsum(np.bincount(parents, minlength=size))])
+        self._children = _mapped(children.astype(np.uint32))
+        self._logs = _mapped(logs.astype(np.float16))
+
+    def find(self, parents: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted child of a node, -1 where the node has no such child or is -1 itself.
+
+        Equal parents should stand together: a node's pointers are read once for each run.
+        """
+        found = np.full(len(parents), -1)
+        asked = np.flatnonzero(parents >= 0)
+        if not len(asked) or not len(self._children):
+            return found
+        parents, wanted = parents[asked], wanted[asked]
+        new = np.r_[True, parents[1:] != parents[:-1]]
+        run, nodes = np.cumsum(new) - 1, parents[new]
+        at, last = self._pointers[nodes][run], self._pointers[nodes + 1][run]
+        end, searched = last.copy(), np.flatnonzero(at < last)
+        while len(searched):  # the first child that is not below the wanted one
+            first, stop = at[searched], end[searched]
+            middle = (first + stop) // 2
+            less = self._children[middle] < wanted[searched]
+            at[searched], end[searched] = first, stop = np.where(less, middle + 1, first), np.where(less, stop, middle)
+            searched = searched[first < stop]
+        held = np.flatnonzero(at < last)
+        held = held[self._children[at[held]] == wanted[held]]
+        found[asked[held]] = at[held]
+        return found
+
+    def values(self, places: np.ndarray) -> np.ndarray:
+        """The log values at ``places``; 0 at -1."""
+        values = np.zeros(len(places))
+        held = places >= 0
+        values[held] = self._logs[places[held]]
+        return values
+
+
+def _runs(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal keys start, and the run of each key."""
+    new = np.r_[True, sorted_keys[1:] != sorted_keys[:-1]] if len(sorted_keys) else np.empty(0, bool)
+    return np.flatnonzero(new), np.cumsum(new) - 1
 
 
 class Trie:
-    """Log values of word pairs, and of single words for pairs that are not held.
+    """Smoothed log10 probabilities of words after one or two others.
 
-    ``keys`` are a word's rank and its predecessor in one number, sorted; ``words`` has a value for every rank.
+    Learns from distinct triples and their counts ``n``, sorted by ``context`` (a
+    number below ``size``), ``before`` and ``word``. ``shares`` holds each triple's
+    probability of the word without a context. A context passes on as much
+    probability as it has different successors, to what one word less says.
     """
 
-    def __init__(self, words: np.ndarray, keys: np.ndarray, logs: np.ndarray):
-        self._words = _mapped(words)
-        children = np.bincount((keys >> np.uint64(PREDECESSOR_BITS)).astype(np.int64), minlength=len(words))
-        self._pointers = EliasFano(np.r_[0, np.cumsum(children)])
-        self._children = _mapped(keys.astype(np.uint32))
-        self._least = float(logs.min(initial=0))
-        self._step = max(1e-9, (float(logs.max(initial=0)) - self._least) / 65535)
-        self._codes = _mapped(np.rint((logs - self._least) / self._step).astype(np.uint16))
-
-    def lookup(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The value of each word after the one before it."""
-        found, pointers = self._words[words], self._pointers.values()
-        at, end = pointers[words], pointers[words + 1]
-        last, open_ = end.copy(), np.flatnonzero(at < end)
-        while len(open_):
-            first, stop, wanted = at[open_], end[open_], before[open_]
-            middle = (first + stop) // 2
-            less = self._children[middle] < wanted
-            at[open_], end[open_] = first, stop = np.where(less, middle + 1, first), np.where(less, stop, middle)
-            open_ = open_[first < stop]
-        held = np.flatnonzero(at < last)
-        held = held[self._children[at[held]] == before[held]]
-        found[held] = self._least + self._step * self._codes[at[held]]
-        return found
+    def __init__(self, size: int, context: np.ndarray, before: np.ndarray, word: np.ndarray, n: np.ndarray, shares: np.ndarray):
+        order = np.lexsort((word, context))
+        first, run = _runs((context[order].astype(np.int64) << 32) | word[order])
+        pair_of = np.empty(len(order), np.int64)
+        pair_of[order] = run
+        head, follower, pair_n = context[order][first], word[order][first], np.bincount(pair_of, n, len(first))
+        total, kinds = np.bincount(head, pair_n, size), np.bincount(head, minlength=size)
+        after_one = (pair_n + kinds[head] * shares[order][first]) / (total + kinds)[head]
+        self._after_one = Level(size, head, follower, np.log10(after_one))
+        self._passed_on = np.log10(np.where(kinds > 0, kinds / np.maximum(total + kinds, 1), 1.0)).astype(np.float32)
+
+        first, run = _runs((context.astype(np.int64) << 32) | before)
+        total, kinds = np.bincount(run, n, len(first)), np.bincount(run, minlength=len(first))
+        self._before = Level(size, context[first], before[first], np.log10(kinds / (total + kinds)))
+        after_two = (n + kinds[run] * after_one[pair_of]) / (total + kinds)[run]
+        self._after_two = Level(len(first), run, word, np.log10(after_two))
+
+    def lookup(self, context: np.ndarray, before: np.ndarray, word: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word; ``shares`` are those without a context."""
+        pair = self._before.find(context, before)
+        two = self._after_two.find(pair, word)
+        one = self._after_one.find(context, word)
+        shorter = np.where(one >= 0, self._after_one.values(one), self._passed_on[context] + np.log10(shares))
+        return np.where(two >= 0, self._after_two.values(two), self._before.values(pair) + shorter)
