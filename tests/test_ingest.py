@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
+from pyspark.sql import functions as F
 
 from matchlens import catalog
 from matchlens.plans.curation import match_rows
@@ -47,3 +50,22 @@ def test_a_file_that_sorts_before_an_ingested_one_is_refused(spark, odd_folder,
     with pytest.raises(ingest.LateFile):
         ingest.ingest_available(spark, tables, f"{scratch}/in/*", out)
     assert ingest.read_ingested(spark, out)["match_details"].count() == before
+
+
+def test_match_files_keep_text_and_order_and_compute_each_row_once(spark, scratch):
+    # Cells made up for the test: white space, separators, quotes, empty text and nulls.
+    cells = [" 1", "a,b", 'say "x"', "", None, "-1 "]
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def cell(i):
+        computed.add(1)
+        return cells[i % len(cells)]
+
+    rows = spark.range(60).repartition(7).select(F.col("id").alias("match_id"), F.col("id").cast("string").alias("n"), cell("id").alias("cell"))
+    write_matches_csv(rows, f"{scratch}/lines", files=4)
+    assert computed.value == 60
+    files = sorted(glob.glob(f"{scratch}/lines/part-*"))
+    back = [tuple(r) for f in files for r in spark.read.schema("n string, cell string").csv(f).collect()]
+    assert len(files) == 4
+    assert back == [(str(i), cells[i % len(cells)] or None) for i in range(60)]
