@@ -387,14 +387,14 @@ def parquet_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_rows(t: GameTables) -> DataFrame:
-    rows = win_model.feature_rows(t, curation.match_rows(t), keep=("match_id",))
+    rows = stored(win_model.feature_rows(t, curation.match_rows(t), keep=("match_id",)), "win-features")
     return rows.withColumn("__test", (F.col("match_id") % win_model.HOLD_OUT_MODULUS) == 0)
 
 
 def win_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the win model on every decided match with a lobby; the saved (term, weight) table."""
     t = _tables(spark, folder)
-    model = win_model.fit(win_model.decided(win_model.feature_rows(t)))
+    model = win_model.fit(stored(win_model.decided(win_model.feature_rows(t)), "win-features"))
     path = scratch_location(spark, "win-model")
     win_model.save_model(model, f"{path}/model")
     win_model.save_weights(win_model.weights_table(spark, model, t.hero_names), f"{path}/weights")
@@ -447,7 +447,7 @@ def draft_pick_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     The win model and the pair tables are learned from all matches with a lobby.
     """
     t = _tables(spark, folder)
-    model = win_model.fit(win_model.decided(win_model.feature_rows(t)))
+    model = win_model.fit(stored(win_model.decided(win_model.feature_rows(t)), "win-features"))
     synergy, matchup = drafting.pair_tables(lineups.hero_pairs(t), len(t.hero_names))
     drafts = drafting.open_drafts(spark.read.parquet(f"{folder}/drafts.parquet"), t.hero_names)
     return drafting.recommend_next_pick(drafts, t.hero_names, model.coefficients.toArray(), synergy, matchup)

@@ -7,8 +7,9 @@ otherwise. The model is logistic regression fitted by Spark MLlib with
     mean log loss + (lambda / 2) * sum(w_h ** 2),   intercept not penalised,
 
 (``elasticNetParam = 0``, ``standardization = False``), which has a unique
-optimum. Training is distributed (L-BFGS over ``treeAggregate``); features
-are plain column expressions, so filters on matches apply before them. The
+optimum. Training is distributed (L-BFGS over ``treeAggregate``) and reads its
+rows many times. So feature vectors are sparse: with ten picks of 116 heroes they take
+a seventh of the memory. Callers store them first, so the wide match rows are read once. The
 fitted weights are small (one per hero) and are saved as a Parquet table that
 scoring jobs load.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +40,15 @@ def _sign(cell: Column) -> Column:
 def feature_rows(tables: GameTables, rows: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Matches with a lobby: ``keep`` columns, winner, label (radiant won) and ``features``."""
     o = match_outcomes(tables, matches=rows, keep=keep).where(F.col("has_details"))
-    return o.select(
+    rows = o.select(
         *keep,
         "winner",
         (F.col("winner") == F.lit(RADIANT)).cast("double").alias("label"),
-        array_to_vector(F.transform(pack_columns(tables.hero_names), _sign)).alias("features"),
+        array_to_vector(F.transform(pack_columns(tables.hero_names), _sign)).alias("__dense"),
     )
+    sized = VectorSizeHint(inputCol="__dense", size=len(tables.hero_names), handleInvalid="optimistic").transform(rows)
+    # The assembler gives a vector the smaller of its two forms.
+    return VectorAssembler(inputCols=["__dense"], outputCol="features").transform(sized).drop("__dense")
 
 
 def decided(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.ml.linalg import SparseVector
+
 from matchlens import catalog
 from matchlens.plans import win_model
 from matchlens.plans.curation import curated_match_details, match_rows
@@ -61,3 +63,10 @@ def test_held_out_scores_and_metrics_match_newton(spark, small_folder):
     assert (metrics["train_matches"], metrics["test_matches"]) == (len(train), len(test))
     expected = [-np.log(np.where(won, p, 1 - p)).mean(), ((p >= 0.5) == won).mean(), (ahead > 0).mean() + (ahead == 0).mean() / 2]
     np.testing.assert_allclose([metrics["log_loss"], metrics["accuracy"], metrics["auc"]], expected, rtol=0.005)
+
+
+def test_features_hold_only_the_picks(spark, small_folder):
+    tables = GameTables.from_parquet(spark, small_folder)
+    row = win_model.feature_rows(tables).first()
+    assert isinstance(row["features"], SparseVector)
+    assert row["features"].size == len(tables.hero_names)
