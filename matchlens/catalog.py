@@ -438,7 +438,8 @@ def hero_matchup_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def hero_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A learned vector per hero from same-team co-picks and their wins."""
     t = _tables(spark, folder)
-    return drafting.hero_embeddings(spark, lineups.hero_pairs(t), t.hero_names)
+    # The embeddings read the pair counts several times; they are few, but come from all matches.
+    return drafting.hero_embeddings(spark, lineups.hero_pairs(t).checkpoint(), t.hero_names)
 
 
 def draft_pick_recommendation(spark: SparkSession, folder: str) -> DataFrame:

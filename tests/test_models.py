@@ -126,3 +126,10 @@ def test_every_draft_gets_suggestions_not_yet_chosen(spark, request, folder):
         suggested.setdefault(r["draft_id"], set()).add(r["hero"])
     assert suggested.keys() == chosen.keys()
     assert all(len(heroes) == drafting.RECOMMENDATIONS and not heroes & chosen[d] for d, heroes in suggested.items())
+
+
+def test_embeddings_count_the_hero_pairs_once(spark, small_folder, monkeypatch):
+    read = []
+    monkeypatch.setattr(drafting, "hero_embeddings", lambda spark, pairs, names: read.append(pairs))
+    catalog.hero_embeddings(spark, small_folder)
+    assert "MapInArrow" not in read[0]._jdf.queryExecution().toString()
