@@ -31,6 +31,9 @@ from matchlens.sources.storage import stored
 # The offset table has a 64-bit key and an offset per file or split: 16 bytes,
 # so this many rows are some 300 MB. Beyond it the table is joined with a shuffle.
 MAX_BROADCAST_PARTS = 20_000_000
+# Up to this many offsets are one map value, searched in each row without a join:
+# a join copies all columns of a wide row, which costs more than reading them.
+MAX_INLINE_PARTS = 2_000
 
 _FILE = "__file"
 _START = "__split_start"
@@ -55,16 +58,20 @@ def _offsets(counts: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-def _join_small(big: DataFrame, small: DataFrame, keys: list[str], n_parts: int) -> DataFrame:
-    """Join on a hash of the keys; two parts with the same hash are an error, never a wrong match."""
+def _with_offsets(rows: DataFrame, offsets: DataFrame, keys: list[str], n_parts: int) -> DataFrame:
+    """Add each row's offset by a hash of the keys; two parts with the same hash are an error, never a wrong match."""
+    key = F.xxhash64(*keys)
+    if n_parts <= MAX_INLINE_PARTS:
+        entries = F.collect_list(F.struct(key.alias(_KEY), _OFFSET))
+        return rows.withColumn(_OFFSET, F.element_at(offsets.agg(F.map_from_entries(entries)).scalar(), key))
     same = F.count(F.lit(1)).over(Window.partitionBy(_KEY))
-    hashed = small.withColumn(_KEY, F.xxhash64(*keys)).withColumn(
+    hashed = offsets.withColumn(_KEY, key).withColumn(
         _KEY, F.when(same == 1, F.col(_KEY)).otherwise(F.raise_error(F.lit("two input files have the same path hash")))
     )
     hashed = hashed.drop(*keys)
     if n_parts <= MAX_BROADCAST_PARTS:
         hashed = F.broadcast(hashed)
-    return big.withColumn(_KEY, F.xxhash64(*keys)).join(hashed, _KEY, "inner")
+    return rows.withColumn(_KEY, key).join(hashed, _KEY, "inner")
 
 
 def with_row_position(
@@ -100,8 +107,7 @@ def with_row_position(
         offsets = _offsets(counts, [_FILE])
         if durable_offsets:
             offsets = offsets.checkpoint(eager=True)
-        joined = _join_small(rows, offsets, [_FILE], len(scan.inputFiles()))
-        position = F.col(_OFFSET) + F.col(_ROW)
+        placed = _with_offsets(rows, offsets, [_FILE], len(scan.inputFiles()))
     else:
         rows = scan.select(
             F.col("_metadata.file_path").alias(_FILE),
@@ -113,11 +119,11 @@ def with_row_position(
         splits = rows.groupBy(_FILE, _START).agg(
             F.count(F.lit(1)).alias(_N), F.min(_ROW).alias("__first")
         )
-        offsets = _offsets(splits.select(_FILE, _START, _N), [_FILE, _START]).join(
-            splits.select(_FILE, _START, "__first"), [_FILE, _START]
-        )
+        firsts = splits.select(_FILE, _START, "__first")
+        offsets = _offsets(splits.select(_FILE, _START, _N), [_FILE, _START]).join(firsts, [_FILE, _START])
+        offsets = offsets.select(_FILE, _START, (F.col(_OFFSET) - F.col("__first")).alias(_OFFSET))
         if durable_offsets:
             offsets = offsets.checkpoint(eager=True)
-        joined = _join_small(rows, offsets, [_FILE, _START], splits.count())
-        position = F.col(_OFFSET) + F.col(_ROW) - F.col("__first")
-    return joined.select(position.cast("bigint").alias(name), *[F.col(f"`{c}`") for c in names])
+        placed = _with_offsets(rows, offsets, [_FILE, _START], splits.count())
+    position = F.col(_OFFSET) + F.col(_ROW)
+    return placed.select(position.cast("bigint").alias(name), *[F.col(f"`{c}`") for c in names])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlens.functions.codes import decode_winner, parse_base10
+from matchlens.operators import row_ids
 from matchlens.operators.ranking import top_k, top_k_per_group
 from matchlens.operators.reshape import decode_signed_cells, multi_hot_columns
 from matchlens.operators.row_ids import with_row_position
@@ -164,3 +165,15 @@ def test_csv_positions_survive_another_split(spark, scratch):
     got = sorted((r["match_id"], int(r["line"])) for r in placed.collect())
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i, i) for i in range(3000)]
+
+
+def test_positions_of_wide_rows_need_no_join(spark, scratch, monkeypatch):
+    spark.range(100).repartition(5).write.parquet(f"{scratch}/parts")
+    scan = spark.read.parquet(f"{scratch}/parts")
+    placed = with_row_position(scan)
+    assert "Join" not in placed._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(row_ids, "MAX_INLINE_PARTS", 0)
+    joined = with_row_position(scan)
+    assert "Join" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(placed.collect()) == sorted(joined.collect())
+    assert sorted(r["match_id"] for r in placed.collect()) == list(range(100))
