@@ -206,7 +206,16 @@ def test_frequent_pairs_are_spread_over_shards(spark, docs, monkeypatch):
     for i, r in whole.items():
         assert (r["n_tokens"], r["n_known"]) == (split[i]["n_tokens"], split[i]["n_known"])
         assert math.isclose(r["base_score"], split[i]["base_score"], rel_tol=1e-9)
-        assert abs(r["score"] - split[i]["score"]) < 1  # less than one word's worth: parts are smoothed each on their own
+        assert math.isclose(r["score"], split[i]["score"], rel_tol=1e-9, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("tokens", [40, 300])
+def test_scores_do_not_depend_on_the_size_of_shards(docs, monkeypatch, tokens):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", tokens)
+    some = docs.where("doc_id < 60").cache()
+    got, texts = rows(language_model.score(some, F.col("doc_id") % 3 != 0)), {r["doc_id"]: r["text"] for r in some.collect()}
+    for i, (base, own) in zip(texts, direct_scores(texts.values(), [i % 3 != 0 for i in texts])):
+        assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9) and math.isclose(got[i]["score"], own, rel_tol=1e-3, abs_tol=1e-3)
 
 
 def test_chances_after_a_split_word_add_up_to_one():
@@ -215,15 +224,21 @@ def test_chances_after_a_split_word_add_up_to_one():
     seen = np.minimum(rng.geometric(0.1, 3000), classes).astype(np.uint64)
     counts, parts = np.bincount(np.r_[seen, np.uint64(0)].astype(np.int64), minlength=classes + 1), np.ones(classes + 1, np.int64)
     parts[1], counts[1] = 6, len(seen)
-    alone = np.log10(((seen == 2).sum() + shares[2]) / (len(seen) + 1))
-    known = language_model.Vocabulary(np.empty(0, np.uint64), np.empty(0), counts, shares, parts, np.array([(1 << 20) | 2], np.uint64), np.array([alone]))
+    none, codes = np.empty(0, np.int64), np.empty(0, np.uint64)
+    known = language_model.Vocabulary(codes, none, counts, shares, parts, codes, none, none, codes, none)
+    after = np.bincount(seen.astype(np.int64), minlength=classes + 1)
+    kinds = np.flatnonzero(after)
+    followers = [[np.int64(1).tobytes(), language_model._packed(kinds), after[kinds].tobytes()]]
     asked = np.arange(1, classes + 1, dtype=np.uint64)
-    own = np.r_[seen, asked]
-    earlier, learn = np.r_[rng.integers(3, 6, len(seen)), np.full(classes, 4)].astype(np.uint64), np.arange(len(own)) < len(seen)
-    rest = own != 2
-    logs = language_model._context_logs(np.ones(rest.sum(), np.uint64), earlier[rest], own[rest], learn[rest], known)
-    chances = 10 ** (logs[~learn[rest]] + np.log10(1 / classes))
-    assert len(chances) == classes - 1 and math.isclose(chances.sum() + 10**alone, 1, rel_tol=2e-3)
+    here = seen[::6]  # other shards hold what follows the word elsewhere
+    own = np.r_[here, asked]
+    learn, earlier = np.arange(len(own)) < len(here), np.full(len(own), 4, np.uint64)
+    logs = language_model._context_logs(np.ones(len(own), np.uint64), earlier, own, learn, known, followers)
+    chances = 10 ** (logs[~learn] + np.log10(1 / classes))
+    assert len(chances) == classes and math.isclose(chances.sum(), 1, rel_tol=2e-3)
+    pairs = np.bincount(here.astype(np.int64), minlength=classes + 1)[1:]
+    shorter = (after[1:] + len(kinds) / classes) / (len(seen) + len(kinds))
+    assert np.allclose(chances, (pairs + (pairs > 0).sum() * shorter) / (len(here) + (pairs > 0).sum()), rtol=5e-3)
 
 
 def test_close_languages_are_told_apart_in_pairs(spark):
